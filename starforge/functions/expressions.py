@@ -55,8 +55,8 @@ def month_key(col: Column | str) -> Column:
 def month_name(col: Column | str) -> Column:
     """English name of the month of a date; NULL for a NULL date."""
     c = F.col(col) if isinstance(col, str) else col
-    names = F.array(*[F.lit(n) for n in MONTH_NAMES])
-    return F.element_at(names, F.month(c))
+    # Spark formats dates with an English (US) locale: 'January' .. 'December'.
+    return F.date_format(c, "MMMM")
 
 
 def fiscal_month(col: Column | str, start_month: int = 7) -> Column:
