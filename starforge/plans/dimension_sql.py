@@ -114,3 +114,17 @@ merged_fact AS (
   FROM resolved_image
   WHERE coalesce(has_customer AND has_employee AND has_shipper AND has_territory, false))
 """
+
+# Adds the product and category dimensions and the loaded order lines (lines
+# of merged orders and known products, distinct, price and quantity present).
+ORDER_LINES_CTE = RESOLVED_ORDER_IMAGE_CTE + """,
+dim_products AS (""" + DIM_PRODUCTS_SQL + """),
+dim_categories AS (""" + DIM_CATEGORIES_SQL + """),
+fact_lines AS (
+  SELECT DISTINCT order_id, product_id, CAST(unit_price AS DECIMAL(18,2)) AS unit_price, quantity, discount
+  FROM stg_order_details
+  WHERE unit_price IS NOT NULL AND quantity IS NOT NULL
+    AND order_id IN (SELECT order_id FROM merged_fact) AND product_id IN (SELECT product_id FROM dim_products)),
+line_revenue AS (
+  SELECT *, CAST(unit_price * quantity * (1 - coalesce(discount, 0)) AS DECIMAL(38,4)) AS revenue FROM fact_lines)
+"""
