@@ -27,12 +27,17 @@ class Warehouse:
     tables: Tables
     ws: Workspace
     extract_filter: object = None  # optional Column limiting dimension staging rows
+    registry: DataFrame | None = None  # when set, dimensions load only registered staging rows
 
     def __post_init__(self):
         self._dims: dict[str, DataFrame] = {}
 
     def _staging(self, name: str) -> DataFrame:
+        from starforge.operators.lookup import lineage_gate
+
         df = getattr(self.tables, name)
+        if self.registry is not None:
+            df = lineage_gate(df, self.registry, name)
         return df if self.extract_filter is None else df.where(self.extract_filter)
 
     def _keep(self, name: str, load: D.DimensionLoad) -> DataFrame:
