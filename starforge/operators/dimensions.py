@@ -63,9 +63,16 @@ PRODUCT_STOCK_COLUMNS = ("units_in_stock", "units_on_order", "reorder_level")
 
 
 class DimensionLoad(NamedTuple):
+    """The dimension after a load, the rows it inserted, and the key mark the
+    load started after.  ``high_water_mark()`` counts the inserts only when
+    asked, so a load used purely as a lookup costs no extra job."""
+
     table: DataFrame
     inserted: DataFrame
-    high_water_mark: int
+    start_after: int
+
+    def high_water_mark(self) -> int:
+        return self.start_after + self.inserted.count()
 
 
 def candidate_members(spec: DimensionSpec, staging: DataFrame, registry: DataFrame | None = None) -> DataFrame:
@@ -95,8 +102,7 @@ def scd0_insert(
     cols = [spec.sk] + [c for c in candidates.columns]
     keyed = keyed.select(*cols)
     table = keyed if dim is None else dim.select(*cols).unionByName(keyed)
-    count = keyed.count()
-    return DimensionLoad(table, keyed, start + count)
+    return DimensionLoad(table, keyed, start)
 
 
 def load_dimension(
@@ -147,7 +153,7 @@ def load_employees(
     """Employees without photos; the manager link is filled after keys exist
     and is NULL when the manager is not in the dimension."""
     loaded = load_dimension(EMPLOYEES, staging, dim, registry)
-    return DimensionLoad(link_managers(loaded.table), loaded.inserted, loaded.high_water_mark)
+    return loaded._replace(table=link_managers(loaded.table))
 
 
 def link_managers(employees: DataFrame) -> DataFrame:

@@ -121,10 +121,13 @@ class FactMerge(NamedTuple):
     deleted_keys: DataFrame
 
 
-def fact_snapshot_merge(prior: DataFrame, source_resolved: DataFrame, mode: str = "default") -> FactMerge:
+def fact_snapshot_merge(
+    prior: DataFrame, source_resolved: DataFrame, mode: str = "default", materialize=None
+) -> FactMerge:
     """Make the fact mirror a full snapshot.
 
-    ``source_resolved`` is the whole order image with its key columns.  Keys
+    ``source_resolved`` is the whole order image with its key columns;
+    ``materialize`` (optional) writes the classification and reads it back.  Keys
     the snapshot lacks are deleted; resolved orders are inserted or, if any
     tracked column differs (NULL compared as 0, '' or 1900-01-01), overwritten;
     an order whose new version does not resolve keeps its prior row.
@@ -141,6 +144,10 @@ def fact_snapshot_merge(prior: DataFrame, source_resolved: DataFrame, mode: str
         .otherwise(F.col("action"))
     )
     classified = classified.withColumn("action", action)
+    if materialize is not None:
+        # The classification feeds both the next fact and the deleted keys;
+        # writing it once avoids joining the two snapshots twice.
+        classified = materialize(classified)
     merged = merge_apply(
         classified.where(F.col("action") != "SKIP"), ORDER_FACT_COLUMNS, "order_id", ORDER_TRACKED, True
     ).drop("action")

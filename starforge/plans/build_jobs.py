@@ -33,7 +33,7 @@ def warehouse_full_build(spark: SparkSession, base_dir: str, as_of: str = LOAD_A
     merges over every extract, merge the order fact from the full snapshot,
     quarantine orphan orders, append order lines, and return the row count of
     every table written."""
-    wh = open_warehouse(spark, base_dir, "warehouse_full_build")
+    wh = open_warehouse(spark, base_dir, "warehouse_full_build", write_dimensions=True)
     wh.registry = save_registry(wh.ws, lineage_register(staging_frames(wh.tables), as_of))
     outputs = {"lineage_registry": wh.registry}
     for name in DIMENSIONS:
@@ -42,7 +42,8 @@ def warehouse_full_build(spark: SparkSession, base_dir: str, as_of: str = LOAD_A
         for name, job in SCD_JOBS:
             outputs[name] = job(spark, base_dir)
     image = resolved_image(wh)
-    merged = fact_snapshot_merge(to_fact(image.limit(0)), image)
+    merged = fact_snapshot_merge(to_fact(image.limit(0)), image,
+                                 materialize=lambda df: wh.ws.save("fact_orders_changes", df))
     fact = save_fact(wh.ws, "fact_orders", merged.table)
     outputs["fact_orders"] = fact
     outputs["fact_error"] = wh.ws.append("fact_error", fact_errors(image, as_of))

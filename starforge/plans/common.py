@@ -28,6 +28,7 @@ class Warehouse:
     ws: Workspace
     extract_filter: object = None  # optional Column limiting dimension staging rows
     registry: DataFrame | None = None  # when set, dimensions load only registered staging rows
+    write_dimensions: bool = False  # write each dimension as a table (else keep it as a lookup)
 
     def __post_init__(self):
         self._dims: dict[str, DataFrame] = {}
@@ -41,7 +42,9 @@ class Warehouse:
         return df if self.extract_filter is None else df.where(self.extract_filter)
 
     def _keep(self, name: str, load: D.DimensionLoad) -> DataFrame:
-        self._dims[name] = self.ws.save(name, load.table)
+        # The surrogate-key step has already checkpointed the new members, so a
+        # dimension used only for lookups needs no write of its own.
+        self._dims[name] = self.ws.save(name, load.table) if self.write_dimensions else load.table
         return self._dims[name]
 
     def dim(self, name: str) -> DataFrame:
@@ -67,14 +70,25 @@ class Warehouse:
         )
 
 
-def open_warehouse(spark: SparkSession, base_dir: str, label: str, extract_filter=None) -> Warehouse:
-    return Warehouse(spark, Tables(spark, base_dir), Workspace(spark, label=label), extract_filter)
+def open_warehouse(
+    spark: SparkSession, base_dir: str, label: str, extract_filter=None, write_dimensions: bool = False
+) -> Warehouse:
+    return Warehouse(spark, Tables(spark, base_dir), Workspace(spark, label=label), extract_filter,
+                     write_dimensions=write_dimensions)
 
 
-def resolved_image(wh: Warehouse, rows: DataFrame | None = None) -> DataFrame:
-    """Order image (latest version per order) with the four surrogate-key columns."""
-    stg = wh.tables.stg_orders if rows is None else rows
-    return resolve_order_keys(order_image(stg), wh.order_dimensions())
+def resolved_image(wh: Warehouse, rows: DataFrame | None = None, write: bool = True) -> DataFrame:
+    """Order image (latest version per order) with the four surrogate-key columns.
+
+    The image of all staged orders is written once per build and reused: the
+    merge, the quarantine and the reports all read it."""
+    if rows is not None or not write:
+        stg = wh.tables.stg_orders if rows is None else rows
+        return resolve_order_keys(order_image(stg), wh.order_dimensions())
+    if "order_image" not in wh._dims:
+        image = resolve_order_keys(order_image(wh.tables.stg_orders), wh.order_dimensions())
+        wh._dims["order_image"] = wh.ws.save("order_image", image)
+    return wh._dims["order_image"]
 
 
 def merged_fact(wh: Warehouse) -> DataFrame:
@@ -94,7 +108,10 @@ def save_fact(ws: Workspace, name: str, fact: DataFrame) -> DataFrame:
     from starforge.functions.expressions import month_key
 
     cols = fact.columns
-    written = ws.save(name, fact.withColumn("order_month", month_key("order_date")), partition_by=["order_month"])
+    # Rebalance on the partition column: adaptive execution coalesces small
+    # months into few files and splits a heavy month across several tasks.
+    monthly = fact.withColumn("order_month", month_key("order_date")).hint("rebalance", "order_month")
+    written = ws.save(name, monthly, partition_by=["order_month"])
     return written.select(*cols)
 
 

@@ -172,7 +172,7 @@ def order_load_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per order month: staged orders, loaded, quarantined, and orders missing
     each key (an order can count for several keys)."""
     wh = open_warehouse(spark, base_dir, "order_load_reconciliation")
-    image = resolved_image(wh)
+    image = resolved_image(wh, write=False)  # read once: no need to write it
 
     def n(cond):
         return F.count(F.when(cond, 1)).alias
