@@ -50,7 +50,9 @@ def late_shipment_model(spark: SparkSession, base_dir: str) -> DataFrame:
     not a multiple of 5, score the held-out ones, save the model and write the
     held-out area under the ROC curve."""
     tables, ws = Tables(spark, base_dir), Workspace(spark, label="late_shipment_model")
-    labelled = order_image(tables.stg_orders).where(
+    cols = ("raw_id", "order_id", "order_date", "required_date", "shipped_date", "ship_via", "freight",
+            "employee_id", "territory_id")
+    labelled = order_image(tables.stg_orders.select(*cols)).where(
         F.col("order_date").isNotNull() & F.col("required_date").isNotNull() & F.col("shipped_date").isNotNull())
     data = ws.save("late_shipment_features", late_shipment_features(labelled))
     train = data.where(F.col("order_id") % 5 != 0)

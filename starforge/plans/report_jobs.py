@@ -198,7 +198,7 @@ def orders_point_in_time_customer(spark: SparkSession, base_dir: str) -> DataFra
     version valid on its order date (company and city; NULL when none)."""
     wh = open_warehouse(spark, base_dir, "orders_point_in_time_customer")
     history = apply_scd2_extracts(wh.ws, _images(wh.tables.stg_customers, "customer_id", CUSTOMER_ATTRIBUTES))
-    orders = order_image(wh.tables.stg_orders).where(
+    orders = order_image(wh.tables.stg_orders.select("raw_id", "order_id", "customer_id", "order_date")).where(
         F.col("order_date").isNotNull() & F.col("customer_id").isNotNull()).select(
         "order_id", "customer_id", "order_date", normalize_key("customer_id").alias("_ck"),
         date_key("order_date").alias("_d"))

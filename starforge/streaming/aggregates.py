@@ -29,7 +29,7 @@ def order_lines_stream_daily_revenue(spark: SparkSession, base_dir: str, root: s
     """Running line count and revenue per order day from streamed order lines;
     each line's day comes from the latest staged version of its order."""
     tables, ws = Tables(spark, base_dir), Workspace(spark, root=root, label="daily_revenue_stream")
-    days = order_image(tables.stg_orders).where(F.col("order_date").isNotNull()).select(
+    days = order_image(tables.stg_orders.select("raw_id", "order_id", "order_date")).where(F.col("order_date").isNotNull()).select(
         "order_id", F.to_date("order_date").alias("order_day"))
     lines = table_stream(spark, base_dir, "stg_order_details").where(
         F.col("unit_price").isNotNull() & F.col("quantity").isNotNull())
