@@ -59,8 +59,9 @@ def order_image(stg_orders: DataFrame) -> DataFrame:
 
 
 def resolve_order_keys(orders: DataFrame, dims: OrderDimensions) -> DataFrame:
-    """Add customer_sk, employee_sk, shipper_sk and territory_sk (NULL on a miss)."""
-    return key_lookup(orders, dims.lookups())
+    """Add customer_sk, employee_sk, shipper_sk and territory_sk (NULL on a miss).
+    Rows with NULL keys are spread by raw id so they do not crowd one task."""
+    return key_lookup(orders, dims.lookups(), spread_by="raw_id" if "raw_id" in orders.columns else None)
 
 
 def resolved() -> Column:

@@ -32,11 +32,20 @@ class KeyLookup:
     normalize: Callable[[Column], Column] | None = None
 
 
-def key_lookup(rows: DataFrame, lookups: Sequence[KeyLookup]) -> DataFrame:
-    """Left-join each lookup in turn, adding one surrogate-key column per lookup."""
+NULL_KEY_SPREAD = 64  # shuffle partitions that rows with a NULL lookup key are spread over
+
+
+def key_lookup(rows: DataFrame, lookups: Sequence[KeyLookup], spread_by: str | None = None) -> DataFrame:
+    """Left-join each lookup in turn, adding one surrogate-key column per lookup.
+
+    With ``spread_by`` (a column unique per row, such as a raw id), rows whose
+    key is NULL get a salt derived from it, so that in a shuffled join they are
+    spread over many partitions instead of all hashing to one; the dimension
+    side carries salt 0 and NULL never matches, so results are unchanged.
+    """
     out = rows
     for i, lk in enumerate(lookups):
-        jk = f"_lk{i}"
+        jk, salt = f"_lk{i}", f"_ls{i}"
         if lk.normalize is None:
             # The natural key is unique in a dimension: no fan-out.
             side = lk.dim.select(F.col(lk.dim_key).alias(jk), F.col(lk.sk).alias(lk.out))
@@ -49,7 +58,15 @@ def key_lookup(rows: DataFrame, lookups: Sequence[KeyLookup]) -> DataFrame:
                 .agg(F.min(lk.sk).alias(lk.out))
             )
             probe = lk.normalize(F.col(lk.column))
-        out = out.join(side, probe == F.col(jk), "left").drop(jk)
+        cond = probe == F.col(jk)
+        if spread_by is not None:
+            # Derived from the data (0 for every dimension row) rather than a
+            # literal, so the optimizer keeps it as a join key and hashes on it.
+            side = side.withColumn(salt, F.col(jk).isNull().cast("long"))
+            spread = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(NULL_KEY_SPREAD)) + 1
+            out = out.withColumn(f"{salt}_p", F.when(F.col(lk.column).isNull(), spread).otherwise(F.lit(0).cast("long")))
+            cond = cond & (F.col(f"{salt}_p") == F.col(salt))
+        out = out.join(side, cond, "left").drop(jk, salt, f"{salt}_p")
     return out
 
 

@@ -130,9 +130,9 @@ def store_sales_forecast(spark: SparkSession, base_dir: str, horizon: int = FORE
     monthly = ws.save("monthly_sales", monthly_store_sales(tables.retail_sales, tables.retail_stores))
     trend, seasonal = fit_trend_seasonal(monthly)
     result = ws.save("forecast", forecast(trend, seasonal, horizon))
-    cutoff = monthly.agg(F.add_months(F.max("month"), -horizon).alias("c"))
-    train = monthly.join(F.broadcast(cutoff), F.col("month") <= F.col("c")).drop("c")
-    test = monthly.join(F.broadcast(cutoff), F.col("month") > F.col("c")).drop("c")
+    cutoff = monthly.agg(F.add_months(F.max("month"), -horizon)).first()[0]  # one scalar
+    train = monthly.where(F.col("month") <= F.lit(cutoff))
+    test = monthly.where(F.col("month") > F.lit(cutoff))
     bt, bs = fit_trend_seasonal(train)
     back = forecast(bt, bs, horizon).join(
         test.select("location_id", "scenario_id", (F.year("month") * 100 + F.month("month")).alias("forecast_month"),

@@ -44,9 +44,7 @@ def fact_order_details_append(spark: SparkSession, base_dir: str) -> DataFrame:
     empty order-line fact; a rerun adds nothing (pairs already loaded are skipped)."""
     wh = open_warehouse(spark, base_dir, "fact_order_details_append")
     fact, products = merged_fact(wh), wh.dim("dim_products")
-    target = wh.ws.append("fact_order_details", order_lines_to_load(wh.tables.stg_order_details, fact, products, None))
-    again = order_lines_to_load(wh.tables.stg_order_details, fact, products, target)
-    return wh.ws.append("fact_order_details", again)
+    return wh.ws.append("fact_order_details", order_lines_to_load(wh.tables.stg_order_details, fact, products, None))
 
 
 FACT_ORDER_DETAILS_APPEND_SQL = ORDER_LINES_CTE + "SELECT * FROM fact_lines"

@@ -36,3 +36,29 @@ def test_snapshot_merge(spark, sf001, con001):
 
 def test_range_reload(spark, sf001, con001):
     assert_matches(J.fact_orders_range_reload(spark, sf001), con001, J.FACT_ORDERS_RANGE_RELOAD_SQL)
+
+
+def test_reruns_change_nothing(spark, sf001):
+    from starforge.operators.facts import order_lines_to_load
+    from starforge.plans.common import merged_fact, open_warehouse
+
+    wh = open_warehouse(spark, sf001, "t_reruns")
+    fact = J.append_window(wh, None)
+    again = J.append_window(wh, fact)
+    assert again.count() == fact.count()
+    lines = order_lines_to_load(wh.tables.stg_order_details, merged_fact(wh), wh.dim("dim_products"), None)
+    target = wh.ws.save("lines", lines)
+    assert order_lines_to_load(wh.tables.stg_order_details, merged_fact(wh), wh.dim("dim_products"),
+                               target).count() == 0
+
+
+def test_range_reload_is_idempotent(spark, sf001):
+    from starforge.plans.common import open_warehouse
+
+    once = J.fact_orders_range_reload(spark, sf001)
+    wh = open_warehouse(spark, sf001, "t_reload")
+    twice = J.reload_window(wh, once, lambda df: df.select(*once.columns) if "loaded_from_raw_id" in df.columns
+                            else df.withColumnRenamed("raw_id", "loaded_from_raw_id").select(
+                                *[F.col(c).cast("decimal(18,2)").alias(c) if c == "freight" else F.col(c)
+                                  for c in once.columns]))
+    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
