@@ -114,3 +114,35 @@ def merge_apply(
             expr = F.when(is_insert, from_source).otherwise(stored)
         cols.append(expr.alias(c))
     return rows.select(*cols, "action")
+
+
+def action_filter(changes: DataFrame, actions) -> DataFrame:
+    """Change rows of the given kinds, e.g. only UPDATE."""
+    return changes.where(F.col("action").isin(*([actions] if isinstance(actions, str) else actions)))
+
+
+def unique_source(source: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """One row per key for a merge: exact duplicates collapse, while a NULL
+    key or two different rows for one key fail the job when it runs.
+
+    A join would silently fan out on such input; the check is part of the
+    same plan (one grouped aggregation), so it costs no separate pass.
+    """
+    keys = _keys(key)
+    others = [c for c in source.columns if c not in keys]
+    grouped = source.groupBy(*keys).agg(
+        F.count_distinct(F.struct(*others)).alias("_versions") if others else F.lit(1).alias("_versions"),
+        F.max(F.struct(*others)).alias("_row") if others else F.lit(None).alias("_row"))
+    null_key = None
+    for k in keys:
+        term = F.col(k).isNull()
+        null_key = term if null_key is None else null_key | term
+    problem = (
+        F.when(null_key, F.raise_error(F.lit("merge source has a NULL key")))
+        .when(F.col("_versions") > 1, F.raise_error(F.concat(
+            F.lit("merge source has conflicting rows for key "), F.to_json(F.struct(*keys)))))
+    )
+    # The check lives inside the first key column so it cannot be pruned away.
+    first = F.coalesce(problem, F.col(keys[0])).alias(keys[0])
+    out = grouped.select(first, *[F.col(k) for k in keys[1:]], *[F.col(f"_row.{c}").alias(c) for c in others])
+    return out.select(*source.columns)

@@ -79,6 +79,11 @@ def scd1_merge(
 SCD2_COLUMNS = (("valid_from", T.IntegerType()), ("valid_to", T.IntegerType()), ("is_current", T.BooleanType()))
 
 
+def current_rows(dim: DataFrame) -> DataFrame:
+    """Open versions of a type 2 dimension."""
+    return dim.where(F.col("is_current"))
+
+
 def scd2_version(
     history: DataFrame,
     source: DataFrame,
@@ -97,14 +102,20 @@ def scd2_version(
     (valid_to = valid_from - 1)."""
     day = _as_date(as_of)
     attrs = [c for c in history.columns if c not in (sk, key, "valid_from", "valid_to", "is_current")]
-    current = history.where(F.col("is_current"))
+    current = current_rows(history)
     closed = history.where(~F.col("is_current"))
     classified = merge_classify(current, source.select(key, *attrs), key, tracked, mode)
     stored = [F.col(f"_t.{c}").alias(c) for c in history.columns if c != key]
     kept = classified.where(F.col("action").isin(UNCHANGED, DELETE)).select(key, *stored)
+    # Closing a version before it started would corrupt the history: an as_of
+    # earlier than the open version's start fails the job when it runs.
+    closes_on = F.when(
+        F.col("_t.valid_from") > date_key(F.lit(day)),
+        F.raise_error(F.lit(f"as_of {day} is before the start of an open version")),
+    ).otherwise(previous_day_key(F.lit(day)))
     closing = classified.where(F.col("action") == UPDATE).select(
         key,
-        *[F.lit(previous_day_key(F.lit(day))).alias(c) if c == "valid_to"
+        *[closes_on.alias(c) if c == "valid_to"
           else F.lit(False).alias(c) if c == "is_current"
           else F.col(f"_t.{c}").alias(c)
           for c in history.columns if c != key],
