@@ -62,3 +62,9 @@ def test_range_reload_is_idempotent(spark, sf001):
                                 *[F.col(c).cast("decimal(18,2)").alias(c) if c == "freight" else F.col(c)
                                   for c in once.columns]))
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_fact_jobs_on_odd_rows(spark, odd, con_odd):
+    assert_matches(J.fact_orders_snapshot_merge(spark, odd), con_odd, J.FACT_ORDERS_SNAPSHOT_MERGE_SQL)
+    assert_matches(J.fact_orders_range_reload(spark, odd), con_odd, J.FACT_ORDERS_RANGE_RELOAD_SQL)
+    assert_matches(J.fact_orders_window_append(spark, odd), con_odd, J.FACT_ORDERS_WINDOW_APPEND_SQL)

@@ -135,3 +135,9 @@ def test_other_scd_jobs_run(spark, sf001):
     assert emp.select("end_date").distinct().count() <= 1
     sup = J.suppliers_scd4_cumulative(spark, sf001)
     assert sup.groupBy("supplier_id", "archive_date").count().where("count > 1").count() == 0
+
+
+def test_snapshot_jobs_on_odd_rows(spark, odd, con_odd):
+    assert_matches(J.customer_snapshot_change_feed(spark, odd), con_odd, J.CUSTOMER_SNAPSHOT_CHANGE_FEED_SQL)
+    assert_matches(J.customer_snapshot_classify(spark, odd), con_odd, J.CUSTOMER_SNAPSHOT_CLASSIFY_SQL)
+    assert_matches(J.customers_scd2_history(spark, odd), con_odd, J.CUSTOMERS_SCD2_HISTORY_SQL)

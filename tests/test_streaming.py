@@ -128,3 +128,9 @@ def test_scd2_stream_restart_skips_applied_extracts(spark, sf001, con001):
     sql = f"SELECT customer_sk, customer_id, company_name, city, phone, valid_from, valid_to, is_current " \
           f"FROM ({CUSTOMERS_SCD2_HISTORY_SQL})"
     assert_matches(out, con001, sql)
+
+
+def test_streams_on_odd_rows(spark, odd, con_odd):
+    assert_matches(orders.orders_stream_upsert(spark, odd), con_odd, UPSERT_SQL)
+    assert_matches(orders.order_errors_stream(spark, odd), con_odd, ERRORS_SQL)
+    assert_matches(aggregates.order_lines_stream_daily_revenue(spark, odd), con_odd, DAILY_SQL)
