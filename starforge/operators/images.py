@@ -4,11 +4,13 @@ A staged table holds many versions of a key (re-sends, corrections, later
 extracts).  Loads work on an *image*: the latest version of each key
 (``latest_by_key``) or the first-seen one (``first_by_key``).
 
-Both are a single grouped aggregation with ``max_by`` / ``min_by`` over a
-struct of the other columns.  The aggregation is partial on the map side, so a
-key that holds a third of all rows still sends only one row per map task
-through the shuffle; a row_number() window would sort every row of the hot key
-in one task instead.
+Both find the chosen ``order_col`` value per key with a hash aggregation
+(partial on the map side, so a key holding a third of all rows sends one
+value per map task through the shuffle), then keep the rows carrying it with
+a semi join on (key, order_col).  That join key is unique, so a hot key
+spreads over many tasks; and when keys are few the per-key table is small
+enough for the planner to broadcast, so the wide rows are never shuffled.
+``order_col`` must be unique within a key (a raw id is).
 """
 
 from __future__ import annotations
@@ -21,18 +23,14 @@ from pyspark.sql import functions as F
 
 def _pick(df: DataFrame, keys: Sequence[str], order_col: str, highest: bool) -> DataFrame:
     keys = list(keys)
-    others = [c for c in df.columns if c not in keys]
     present = None
     for k in keys:
         cond = F.col(k).isNotNull()
         present = cond if present is None else present & cond
-    chooser = F.max_by if highest else F.min_by
-    picked = (
-        df.where(present)
-        .groupBy(*keys)
-        .agg(chooser(F.struct(*others), F.col(order_col)).alias("_row"))
-    )
-    return picked.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns])
+    rows = df.where(present)
+    chosen = F.max(order_col) if highest else F.min(order_col)
+    best = rows.groupBy(*keys).agg(chosen.alias(order_col))
+    return rows.join(best, [*keys, order_col], "left_semi").select(*df.columns)
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str] | str, order_col: str = "raw_id") -> DataFrame:
