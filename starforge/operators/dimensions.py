@@ -116,14 +116,18 @@ def load_dimension(
     return scd0_insert(spec, dim, candidate_members(spec, staging, registry), recorded_mark)
 
 
+def territory_members(staging: DataFrame, regions: DataFrame, registry: DataFrame | None = None) -> DataFrame:
+    """Territory members whose region is in the region dimension; others are dropped."""
+    cand = candidate_members(TERRITORIES, staging, registry)
+    return cand.join(regions.select(F.col("region_id").alias("_r")), F.col("region_id") == F.col("_r"),
+                     "left_semi")
+
+
 def load_territories(
     staging: DataFrame, regions: DataFrame, dim: DataFrame | None = None, registry: DataFrame | None = None
 ) -> DimensionLoad:
     """Territories whose region is in the region dimension; others are dropped."""
-    cand = candidate_members(TERRITORIES, staging, registry)
-    cand = cand.join(regions.select(F.col("region_id").alias("_r")), F.col("region_id") == F.col("_r"),
-                     "left_semi")
-    return scd0_insert(TERRITORIES, dim, cand)
+    return scd0_insert(TERRITORIES, dim, territory_members(staging, regions, registry))
 
 
 def load_products(
@@ -135,6 +139,13 @@ def load_products(
 ) -> DimensionLoad:
     """Products with a resolved supplier and category and stock counts that fit
     a small integer; the stock columns are narrowed to smallint."""
+    return scd0_insert(PRODUCTS, dim, product_members(staging, suppliers, categories, registry))
+
+
+def product_members(
+    staging: DataFrame, suppliers: DataFrame, categories: DataFrame, registry: DataFrame | None = None
+) -> DataFrame:
+    """Product members with resolved parents and stock counts narrowed to smallint."""
     cand = candidate_members(PRODUCTS, staging, registry)
     cand = cand.join(suppliers.select(F.col("supplier_id").alias("_s")), F.col("supplier_id") == F.col("_s"),
                      "left_semi")
@@ -142,9 +153,8 @@ def load_products(
                      "left_semi")
     for c in PRODUCT_STOCK_COLUMNS:
         cand = cand.where(F.col(c).isNull() | F.col(c).between(SMALLINT_MIN, SMALLINT_MAX))
-    cand = cand.select(*[F.col(c).cast("smallint").alias(c) if c in PRODUCT_STOCK_COLUMNS else F.col(c)
+    return cand.select(*[F.col(c).cast("smallint").alias(c) if c in PRODUCT_STOCK_COLUMNS else F.col(c)
                          for c in cand.columns])
-    return scd0_insert(PRODUCTS, dim, cand)
 
 
 def load_employees(

@@ -25,7 +25,9 @@ ORDER_FACT_COLUMNS = (
 )
 ORDER_TRACKED = ORDER_FACT_COLUMNS[1:]
 ORDER_LINE_COLUMNS = ("order_id", "product_id", "unit_price", "quantity", "discount")
-KEY_COLUMNS = ("customer_sk", "employee_sk", "shipper_sk", "territory_sk")
+# Resolved-key columns added by the lookups: the dimension's surrogate key
+# when it has one, else the matched natural key; NULL when the key misses.
+KEY_COLUMNS = ("customer_key", "employee_key", "shipper_key", "territory_key")
 
 # Quarantine reasons, in the order the keys are checked.
 MISSING_CUSTOMER = "Missing Customer_sk_fk"
@@ -37,7 +39,12 @@ UNKNOWN_ERROR = "Unknown Error"
 
 @dataclass(frozen=True)
 class OrderDimensions:
-    """The four dimensions an order's keys resolve against."""
+    """The four dimensions an order's keys resolve against.
+
+    Keyed dimensions (with surrogate keys) resolve to their surrogate keys;
+    member sets (the same rows without keys, enough when the fact keeps
+    natural keys) resolve to the matched natural key.
+    """
 
     customers: DataFrame
     employees: DataFrame
@@ -45,11 +52,18 @@ class OrderDimensions:
     territories: DataFrame
 
     def lookups(self) -> list[KeyLookup]:
+        def ref(dim: DataFrame, sk: str, nk: str) -> str:
+            return sk if sk in dim.columns else nk
+
         return [
-            KeyLookup("customer_id", self.customers, "customer_id", "customer_sk", "customer_sk", normalize_key),
-            KeyLookup("employee_id", self.employees, "employee_id", "employee_sk", "employee_sk"),
-            KeyLookup("ship_via", self.shippers, "shipper_id", "shipper_sk", "shipper_sk"),
-            KeyLookup("territory_id", self.territories, "territory_id", "territory_sk", "territory_sk"),
+            KeyLookup("customer_id", self.customers, "customer_id",
+                      ref(self.customers, "customer_sk", "customer_id"), "customer_key", normalize_key),
+            KeyLookup("employee_id", self.employees, "employee_id",
+                      ref(self.employees, "employee_sk", "employee_id"), "employee_key"),
+            KeyLookup("ship_via", self.shippers, "shipper_id", ref(self.shippers, "shipper_sk", "shipper_id"),
+                      "shipper_key"),
+            KeyLookup("territory_id", self.territories, "territory_id",
+                      ref(self.territories, "territory_sk", "territory_id"), "territory_key"),
         ]
 
 
@@ -59,7 +73,7 @@ def order_image(stg_orders: DataFrame) -> DataFrame:
 
 
 def resolve_order_keys(orders: DataFrame, dims: OrderDimensions) -> DataFrame:
-    """Add customer_sk, employee_sk, shipper_sk and territory_sk (NULL on a miss).
+    """Add customer_key, employee_key, shipper_key and territory_key (NULL on a miss).
     Rows with NULL keys are spread by raw id so they do not crowd one task."""
     return key_lookup(orders, dims.lookups(), spread_by="raw_id" if "raw_id" in orders.columns else None)
 
@@ -84,10 +98,10 @@ def resolved() -> Column:
 def order_error_reason() -> Column:
     return error_reason(
         [
-            (F.col("customer_sk").isNull(), MISSING_CUSTOMER),
-            (F.col("employee_sk").isNull(), MISSING_EMPLOYEE),
-            (F.col("shipper_sk").isNull(), MISSING_SHIPPER),
-            (F.col("territory_sk").isNull(), MISSING_TERRITORY),
+            (F.col("customer_key").isNull(), MISSING_CUSTOMER),
+            (F.col("employee_key").isNull(), MISSING_EMPLOYEE),
+            (F.col("shipper_key").isNull(), MISSING_SHIPPER),
+            (F.col("territory_key").isNull(), MISSING_TERRITORY),
         ],
         UNKNOWN_ERROR,
     )

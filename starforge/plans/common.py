@@ -28,7 +28,7 @@ class Warehouse:
     ws: Workspace
     extract_filter: object = None  # optional Column limiting dimension staging rows
     registry: DataFrame | None = None  # when set, dimensions load only registered staging rows
-    write_dimensions: bool = False  # write each dimension as a table (else keep it as a lookup)
+    write_dimensions: bool = False  # key and write each dimension (else use member sets as lookups)
 
     def __post_init__(self):
         self._dims: dict[str, DataFrame] = {}
@@ -41,27 +41,48 @@ class Warehouse:
             df = lineage_gate(df, self.registry, name)
         return df if self.extract_filter is None else df.where(self.extract_filter)
 
-    def _keep(self, name: str, load: D.DimensionLoad) -> DataFrame:
-        # The surrogate-key step has already checkpointed the new members, so a
-        # dimension used only for lookups needs no write of its own.
-        self._dims[name] = self.ws.save(name, load.table) if self.write_dimensions else load.table
-        return self._dims[name]
-
     def dim(self, name: str) -> DataFrame:
-        if name in self._dims:
-            return self._dims[name]
+        """The named dimension.  A build that writes its dimensions gets them
+        with surrogate keys; otherwise the member set is enough (the facts keep
+        natural keys) and no keys are assigned."""
+        return self.keyed_dim(name) if self.write_dimensions else self.member_dim(name)
+
+    def keyed_dim(self, name: str) -> DataFrame:
+        """The dimension with surrogate keys, written to the workspace."""
+        cache = f"keyed:{name}"
+        if cache in self._dims:
+            return self._dims[cache]
         if name == "dim_territories":
-            load = D.load_territories(self._staging("stg_territories"), self.dim("dim_region"))
+            load = D.load_territories(self._staging("stg_territories"), self.keyed_dim("dim_region"))
         elif name == "dim_products":
             load = D.load_products(
-                self._staging("stg_products"), self.dim("dim_suppliers"), self.dim("dim_categories")
+                self._staging("stg_products"), self.keyed_dim("dim_suppliers"), self.keyed_dim("dim_categories")
             )
         elif name == "dim_employees":
             load = D.load_employees(self._staging("stg_employees"))
         else:
             spec = {s.name: s for s in (D.CUSTOMERS, D.SUPPLIERS, D.CATEGORIES, D.SHIPPERS, D.REGIONS)}[name]
             load = D.load_dimension(spec, self._staging(spec.staging_table))
-        return self._keep(name, load)
+        self._dims[cache] = self.ws.save(name, load.table)
+        return self._dims[cache]
+
+    def member_dim(self, name: str) -> DataFrame:
+        """The dimension's members (same rows and attributes, no surrogate key)."""
+        cache = f"members:{name}"
+        if cache in self._dims:
+            return self._dims[cache]
+        if name == "dim_territories":
+            rows = D.territory_members(self._staging("stg_territories"), self.member_dim("dim_region"))
+        elif name == "dim_products":
+            rows = D.product_members(self._staging("stg_products"), self.member_dim("dim_suppliers"),
+                                     self.member_dim("dim_categories"))
+        elif name == "dim_employees":
+            rows = D.link_managers(D.candidate_members(D.EMPLOYEES, self._staging("stg_employees")))
+        else:
+            spec = {s.name: s for s in (D.CUSTOMERS, D.SUPPLIERS, D.CATEGORIES, D.SHIPPERS, D.REGIONS)}[name]
+            rows = D.candidate_members(spec, self._staging(spec.staging_table))
+        self._dims[cache] = rows
+        return rows
 
     def order_dimensions(self) -> OrderDimensions:
         return OrderDimensions(

@@ -177,8 +177,8 @@ def order_load_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 
     return image.groupBy(month_key("order_date").alias("order_month")).agg(
         F.count(F.lit(1)).alias("staged"), n(resolved())("loaded"), n(~resolved())("quarantined"),
-        n(F.col("customer_sk").isNull())("missing_customer"), n(F.col("employee_sk").isNull())("missing_employee"),
-        n(F.col("shipper_sk").isNull())("missing_shipper"), n(F.col("territory_sk").isNull())("missing_territory"))
+        n(F.col("customer_key").isNull())("missing_customer"), n(F.col("employee_key").isNull())("missing_employee"),
+        n(F.col("shipper_key").isNull())("missing_shipper"), n(F.col("territory_key").isNull())("missing_territory"))
 
 
 ORDER_LOAD_RECONCILIATION_SQL = RESOLVED_ORDER_IMAGE_CTE + """,
