@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.images import first_by_key
-from starforge.operators.keys import assign_surrogate_keys, high_water_mark
+from starforge.operators.keys import high_water_mark, number_rows
 from starforge.operators.lookup import lineage_gate, new_keys
 
 
@@ -63,16 +63,12 @@ PRODUCT_STOCK_COLUMNS = ("units_in_stock", "units_on_order", "reorder_level")
 
 
 class DimensionLoad(NamedTuple):
-    """The dimension after a load, the rows it inserted, and the key mark the
-    load started after.  ``high_water_mark()`` counts the inserts only when
-    asked, so a load used purely as a lookup costs no extra job."""
+    """The dimension after a load, the rows it inserted, and the highest key
+    issued so far (the mark the next load numbers after)."""
 
     table: DataFrame
     inserted: DataFrame
-    start_after: int
-
-    def high_water_mark(self) -> int:
-        return self.start_after + self.inserted.count()
+    high_water_mark: int
 
 
 def candidate_members(spec: DimensionSpec, staging: DataFrame, registry: DataFrame | None = None) -> DataFrame:
@@ -98,11 +94,11 @@ def scd0_insert(
     """Insert-only merge: candidates with unseen keys get new surrogate keys."""
     fresh = candidates if dim is None else new_keys(candidates, dim, spec.key)
     start = high_water_mark(dim, spec.sk, recorded_mark) if dim is not None else (recorded_mark or 0)
-    keyed = assign_surrogate_keys(fresh, spec.sk, spec.key, start_after=start)
+    keyed, count = number_rows(fresh, spec.sk, spec.key, start_after=start)
     cols = [spec.sk] + [c for c in candidates.columns]
     keyed = keyed.select(*cols)
     table = keyed if dim is None else dim.select(*cols).unionByName(keyed)
-    return DimensionLoad(table, keyed, start)
+    return DimensionLoad(table, keyed, start + count)
 
 
 def load_dimension(

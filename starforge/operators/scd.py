@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.functions.expressions import audit_stamp, date_key, previous_day_key
-from starforge.operators.keys import assign_surrogate_keys
+from starforge.operators.keys import number_rows
 from starforge.operators.merge import DELETE, INSERT, UNCHANGED, UPDATE, merge_apply, merge_classify
 
 
@@ -50,8 +50,7 @@ def _number_inserts(rows: DataFrame, key: str, sk: str | None, start_after: int)
         return rows.drop("action"), start_after
     inserts = rows.where(F.col("action") == INSERT).drop("action", sk)
     others = rows.where(F.col("action") != INSERT).drop("action")
-    keyed = assign_surrogate_keys(inserts, sk, key, start_after=start_after)
-    count = keyed.count()
+    keyed, count = number_rows(inserts, sk, key, start_after=start_after)
     return others.unionByName(keyed), start_after + count
 
 
@@ -127,8 +126,8 @@ def scd2_version(
         F.lit(None).cast("int").alias("valid_to"),
         F.lit(True).alias("is_current"),
     )
-    keyed = assign_surrogate_keys(opening, sk, key, start_after=high_water_mark)
-    mark = high_water_mark + keyed.count()
+    keyed, count = number_rows(opening, sk, key, start_after=high_water_mark)
+    mark = high_water_mark + count
     cols = history.columns
     out = (
         closed.select(*cols)
