@@ -1,7 +1,6 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starforge.operators import scd
 from starforge.plans import scd_jobs as J
