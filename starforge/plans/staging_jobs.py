@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.expressions import truncate_strings
 from starforge.plans.common import WINDOW_END, WINDOW_START
 from starforge.session import Workspace
-from starforge.sources.ranges import range_rows, range_survivors
+from starforge.sources.ranges import in_range, range_rows, range_survivors
 from starforge.sources.staging import Tables
 
 
-def _report(ws: Workspace, job: str, rows: DataFrame, label: str) -> DataFrame:
-    """Write a one-row report of a row count computed on the cluster."""
-    return ws.save(f"{job}_report", rows.agg(F.count(F.lit(1)).cast("long").alias(label)))
+def _report(ws: Workspace, job: str, counts: dict[str, int]) -> DataFrame:
+    """Write a one-row report of counts observed while the job wrote its table."""
+    names = sorted(counts)
+    row = ws.spark.createDataFrame([tuple(int(counts[n]) for n in names)], ", ".join(f"{n} long" for n in names))
+    return ws.save(f"{job}_report", row)
 
 
 def staging_range_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Copy staged orders dated in the yearly window into an empty target and
-    report the number copied."""
+    report the number copied (counted while the rows are written)."""
     tables, ws = Tables(spark, base_dir), Workspace(spark, label="range_ingest")
-    copied = range_rows(tables.stg_orders, "order_date", WINDOW_START, WINDOW_END)
+    seen = Observation("range_ingest")
+    copied = range_rows(tables.stg_orders, "order_date", WINDOW_START, WINDOW_END).observe(
+        seen, F.count(F.lit(1)).alias("copied_rows"))
     target = ws.append("orders_target", copied)
-    _report(ws, "range_ingest", target, "copied_rows")
+    _report(ws, "range_ingest", seen.get)
     return target
 
 
@@ -35,11 +39,15 @@ WHERE order_date BETWEEN TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2024-12-
 
 def staging_range_delete(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delete staged orders dated in the yearly window (rows without a date
-    stay): rewrite the table and report the deleted count."""
+    stay): rewrite the table and report the deleted count, observed in the
+    same pass that writes the survivors."""
     tables, ws = Tables(spark, base_dir), Workspace(spark, label="range_delete")
-    stg = tables.stg_orders
+    seen = Observation("range_delete")
+    stg = tables.stg_orders.observe(
+        seen, F.count(F.lit(1)).alias("input_rows"),
+        F.count(F.when(in_range("order_date", WINDOW_START, WINDOW_END), 1)).alias("deleted_rows"))
     kept = ws.save("stg_orders", range_survivors(stg, "order_date", WINDOW_START, WINDOW_END))
-    _report(ws, "range_delete", range_rows(stg, "order_date", WINDOW_START, WINDOW_END), "deleted_rows")
+    _report(ws, "range_delete", seen.get)
     return kept.select("raw_id", "order_id", "order_date", "customer_id", "freight", "loaded_at")
 
 

@@ -76,3 +76,19 @@ def test_string_truncate(spark, sf001, con001):
     out = S.staging_string_truncate(spark, sf001)
     assert_matches(out, con001, S.STAGING_STRING_TRUNCATE_SQL)
     assert out.where(F.char_length("photo_path") > 200).count() == 0
+
+
+def test_range_jobs_report_observed_counts(spark, sf001, con001):
+    import glob
+
+    S.staging_range_delete(spark, sf001)
+    S.staging_range_ingest(spark, sf001)
+    in_range = con001.execute("SELECT count(*) FROM stg_orders WHERE order_date BETWEEN "
+                              "TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2024-12-31 00:00:00'").fetchone()[0]
+    total = con001.execute("SELECT count(*) FROM stg_orders").fetchone()[0]
+    root = spark.conf.get("spark.checkpoint.dir")
+    deleted = spark.read.parquet(sorted(glob.glob(f"{root}/starforge/range_delete-*/range_delete_report/v1"))[-1])
+    copied = spark.read.parquet(sorted(glob.glob(f"{root}/starforge/range_ingest-*/range_ingest_report/v1"))[-1])
+    d = deleted.first()
+    assert (d.deleted_rows, d.input_rows) == (in_range, total)
+    assert copied.first().copied_rows == in_range
