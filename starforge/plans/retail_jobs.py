@@ -197,3 +197,36 @@ FROM c GROUP BY GROUPING SETS (
   (scenario_id, chain, segment, fiscal_year), (scenario_id, chain, segment), (scenario_id, chain, fiscal_year),
   (scenario_id, chain), (scenario_id, segment, fiscal_year), (scenario_id, segment), (scenario_id, fiscal_year),
   (scenario_id))"""
+
+
+def sales_store_fiscal_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net sales (regular + markdown) and gross margin per store, scenario and
+    fiscal year, with the previous fiscal year's net sales and the growth
+    ratio (NULL without a previous year or when it sold nothing).
+
+    The window runs over the yearly rows of one store and scenario (a handful
+    per group), after the lines are reduced to monthly cells."""
+    from pyspark.sql.window import Window
+
+    t = Tables(spark, base_dir)
+    cells = R.monthly_cells(t.retail_sales.where(F.col("sale_date").isNotNull()), t.retail_stores)
+    yearly = cells.groupBy("location_id", "scenario_id", fiscal_year(_period_date()).alias("fiscal_year")).agg(
+        F.sum(F.col("sum_regular_sale") + F.col("sum_markdown_sale")).alias("net_sales"),
+        F.sum("sum_gross_margin").alias("gross_margin"))
+    previous = Window.partitionBy("location_id", "scenario_id").orderBy("fiscal_year").rangeBetween(-1, -1)
+    prior = F.sum("net_sales").over(previous)
+    return yearly.select(
+        "location_id", "scenario_id", "fiscal_year", "net_sales", "gross_margin", prior.alias("prior_net_sales"),
+        F.when(prior != 0, (F.col("net_sales") - prior) / F.abs(prior)).alias("growth"))
+
+
+SALES_STORE_FISCAL_YOY_SQL = "WITH " + _COUNTED_LINES_SQL + """,
+yearly AS (
+  SELECT store_id AS location_id, scenario_id,
+         year(sale_date) + CASE WHEN month(sale_date) >= 7 THEN 1 ELSE 0 END AS fiscal_year,
+         sum(reg + mkd) AS net_sales, sum(gm) AS gross_margin
+  FROM lines WHERE sale_date IS NOT NULL GROUP BY ALL)
+SELECT y.*, p.net_sales AS prior_net_sales,
+       CASE WHEN p.net_sales <> 0 THEN (y.net_sales - p.net_sales) / abs(p.net_sales) END AS growth
+FROM yearly y LEFT JOIN yearly p ON y.location_id = p.location_id AND y.scenario_id IS NOT DISTINCT FROM p.scenario_id
+  AND p.fiscal_year = y.fiscal_year - 1"""

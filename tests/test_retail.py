@@ -14,6 +14,7 @@ CASES = [
     (J.sales_by_period, J.SALES_BY_PERIOD_SQL),
     (J.sales_by_district, J.SALES_BY_DISTRICT_SQL),
     (J.sales_cube, J.SALES_CUBE_SQL),
+    (J.sales_store_fiscal_yoy, J.SALES_STORE_FISCAL_YOY_SQL),
 ]
 
 
