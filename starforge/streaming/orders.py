@@ -8,62 +8,103 @@ from pyspark.sql import functions as F
 from starforge.operators.facts import OrderDimensions, order_error_reason, resolve_order_keys, resolved
 from starforge.operators.images import latest_by_key
 from starforge.plans.common import open_warehouse
-from starforge.session import ensure_checkpoint_dir
 from starforge.streaming.sources import run_to_completion, table_stream
 
 STREAM_FACT_COLUMNS = ("order_id", "customer_id", "employee_id", "ship_via", "territory_id", "order_date",
                        "shipped_date", "freight", "ship_city")
-# The upserted fact is spread over this many hash buckets of order_id; a
-# micro-batch rewrites only the buckets its orders fall in.
-FACT_BUCKETS = 16
+# Deltas are folded into a new base every this many micro-batches.
+COMPACT_EVERY = 10
 
 
-def upsert_batch(batch: DataFrame, dims: OrderDimensions, table_path: str, buckets: int = FACT_BUCKETS) -> None:
-    """Upsert one micro-batch: per order keep the resolving row with the highest
-    raw id, comparing with what the fact holds.  Replaying a batch changes
-    nothing, so a restart cannot double-apply it."""
-    spark = batch.sparkSession
+class UpsertTable:
+    """An upserted table kept as a base plus per-batch deltas (merge on read).
+
+    Each micro-batch writes only its own rows, to its own folder, so a batch
+    costs what the batch holds, and a replayed batch overwrites its folder
+    instead of adding duplicates.  Reading takes, per key, the row with the
+    highest ``order_col`` over the base and the deltas newer than it.  Every
+    ``compact_every`` batches the deltas are folded into a new base version
+    that records the last batch it contains; nothing is deleted.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema, key: str = "order_id", order_col: str = "raw_id",
+                 compact_every: int = COMPACT_EVERY):
+        self.spark, self.root, self.schema = spark, root, schema
+        self.key, self.order_col, self.compact_every = key, order_col, compact_every
+
+    def _with_batch(self):
+        from pyspark.sql import types as T
+
+        return T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
+
+    def _bases(self) -> list[tuple]:
+        log = self.spark.read.schema("version int, last_batch long").parquet(f"{self.root}/bases")
+        return [tuple(r) for r in log.orderBy(F.desc("version")).limit(1).collect()]
+
+    def read(self) -> DataFrame:
+        last = self._bases()
+        deltas = self.spark.read.schema(self._with_batch()).parquet(f"{self.root}/deltas")
+        if last:
+            version, last_batch = last[0]
+            base = self.spark.read.schema(self.schema).parquet(f"{self.root}/base/v{version}")
+            rows = base.unionByName(deltas.where(F.col("batch_id") > last_batch).drop("batch_id"))
+        else:
+            rows = deltas.drop("batch_id")
+        return latest_by_key(rows, self.key, self.order_col)
+
+    def add_batch(self, rows: DataFrame, batch_id: int) -> None:
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
+            f"{self.root}/deltas/batch_id={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def compact(self, batch_id: int) -> None:
+        last = self._bases()
+        version = (last[0][0] + 1) if last else 1
+        self.read().write.mode("overwrite").parquet(f"{self.root}/base/v{version}")
+        self.spark.createDataFrame([(version, batch_id)], "version int, last_batch long").write.mode(
+            "append").parquet(f"{self.root}/bases")
+
+    def create(self) -> None:
+        """Create the folders on a first run; keep them on a restart."""
+        empty = self.spark.createDataFrame([], self._with_batch())
+        empty.write.mode("append").partitionBy("batch_id").parquet(f"{self.root}/deltas")
+        self.spark.createDataFrame([], "version int, last_batch long").write.mode("append").parquet(
+            f"{self.root}/bases")
+
+
+def resolving_rows(batch: DataFrame, dims: OrderDimensions) -> DataFrame:
+    """A batch's rows whose four keys resolve, reduced to the latest per order."""
     rows = resolve_order_keys(batch.where(F.col("order_id").isNotNull()), dims).where(resolved())
     rows = rows.select("raw_id", *STREAM_FACT_COLUMNS).withColumn("freight", F.col("freight").cast("decimal(18,2)"))
-    rows = latest_by_key(rows, "order_id").withColumn("order_bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets)))
-    ensure_checkpoint_dir(spark)
-    rows = rows.checkpoint(eager=True)
-    touched = [r[0] for r in rows.select("order_bucket").distinct().collect()]  # at most `buckets` values
-    if not touched:
-        return
-    current = spark.read.schema(rows.schema).parquet(table_path).where(F.col("order_bucket").isin(touched))
-    merged = latest_by_key(current.unionByName(rows), "order_id").checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("order_bucket").parquet(table_path))
-
-
-def orders_stream_upsert(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return latest_by_key(rows, "order_id")
+
+
+def orders_stream_upsert(spark: SparkSession, base_dir: str, root: str | None = None,
+                         compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Maintain the order fact from staged orders read as a stream: each
     resolving row replaces its order's stored row when it is newer.  Passing
     the ``root`` of an earlier run resumes it from its checkpoint."""
     wh = open_warehouse(spark, base_dir, "orders_stream_upsert")
     dims = wh.order_dimensions()
     root = root or wh.ws.root
-    table_path = f"{root}/fact_orders_stream"
+    table = UpsertTable(spark, f"{root}/fact_orders_stream", _fact_schema(wh), compact_every=compact_every)
+    table.create()
     stream = table_stream(spark, base_dir, "stg_orders")
-    empty = stream.sparkSession.createDataFrame([], _fact_schema(wh))
-    # Appending nothing creates the table on the first run and keeps it on a restart.
-    empty.write.mode("append").partitionBy("order_bucket").parquet(table_path)
-    run_to_completion(stream.writeStream.foreachBatch(lambda b, _: upsert_batch(b, dims, table_path)),
+    run_to_completion(stream.writeStream.foreachBatch(lambda b, i: table.add_batch(resolving_rows(b, dims), i)),
                       f"{root}/_checkpoint_upsert")
-    return spark.read.schema(_fact_schema(wh)).parquet(table_path).select(*STREAM_FACT_COLUMNS)
+    return table.read().select(*STREAM_FACT_COLUMNS)
 
 
 def _fact_schema(wh):
-    stg = wh.tables.stg_orders
-    fields = [stg.schema["raw_id"]] + [stg.schema[c] for c in STREAM_FACT_COLUMNS]
     from pyspark.sql import types as T
 
-    out = []
-    for f in fields:
-        out.append(T.StructField(f.name, T.DecimalType(18, 2) if f.name == "freight" else f.dataType, True))
-    out.append(T.StructField("order_bucket", T.LongType(), True))
-    return T.StructType(out)
+    stg = wh.tables.stg_orders
+    fields = [T.StructField("raw_id", T.LongType())]
+    for c in STREAM_FACT_COLUMNS:
+        dtype = T.DecimalType(18, 2) if c == "freight" else stg.schema[c].dataType
+        fields.append(T.StructField(c, dtype, True))
+    return T.StructType(fields)
 
 
 def quarantine_batch(batch: DataFrame, batch_id: int, dims: OrderDimensions, table_path: str) -> None:
