@@ -68,3 +68,27 @@ def test_fact_jobs_on_odd_rows(spark, odd, con_odd):
     assert_matches(J.fact_orders_snapshot_merge(spark, odd), con_odd, J.FACT_ORDERS_SNAPSHOT_MERGE_SQL)
     assert_matches(J.fact_orders_range_reload(spark, odd), con_odd, J.FACT_ORDERS_RANGE_RELOAD_SQL)
     assert_matches(J.fact_orders_window_append(spark, odd), con_odd, J.FACT_ORDERS_WINDOW_APPEND_SQL)
+
+
+def test_quarantine_rerun_adds_nothing(spark, sf001):
+    from starforge.operators.facts import errors_not_yet_quarantined
+    from starforge.plans.common import LOAD_AS_OF, WINDOW_END, WINDOW_START, open_warehouse
+
+    wh = open_warehouse(spark, sf001, "t_quarantine_rerun")
+    errors = J.quarantine_orders(wh, wh.tables.stg_orders, WINDOW_START, WINDOW_END, LOAD_AS_OF)
+    table = wh.ws.append("fact_error", errors_not_yet_quarantined(errors, None))
+    first = table.count()
+    table = wh.ws.append("fact_error", errors_not_yet_quarantined(errors, table))
+    assert table.count() == first and table.select("raw_id").distinct().count() == first
+
+
+def test_snapshot_merge_rerun_changes_nothing(spark, sf001):
+    from starforge.operators.facts import fact_snapshot_merge
+    from starforge.plans.common import open_warehouse, resolved_image
+
+    wh = open_warehouse(spark, sf001, "t_merge_rerun")
+    merged = J.fact_orders_snapshot_merge(spark, sf001)
+    again = fact_snapshot_merge(merged, resolved_image(wh))
+    actions = {r.action for r in again.classified.select("action").distinct().collect()}
+    assert actions <= {"UNCHANGED", "SKIP"}
+    assert again.table.count() == merged.count()
