@@ -22,10 +22,18 @@ from starforge.operators.merge import DELETE, INSERT, UNCHANGED, UPDATE, merge_a
 
 
 class ScdResult(NamedTuple):
+    """The next state (``table``), the classification it came from, the key
+    mark for the next run, and per type: the history rows to archive (type 4),
+    or for type 2 the versions this run closed (``closed``) and the open
+    versions after it (``current``), which together with the earlier closed
+    versions make up ``table``."""
+
     table: DataFrame
     classified: DataFrame
     high_water_mark: int
     history: DataFrame | None = None
+    closed: DataFrame | None = None
+    current: DataFrame | None = None
 
 
 def _as_date(value) -> dt.date:
@@ -129,13 +137,9 @@ def scd2_version(
     keyed, count = number_rows(opening, sk, key, start_after=high_water_mark)
     mark = high_water_mark + count
     cols = history.columns
-    out = (
-        closed.select(*cols)
-        .unionByName(kept.select(*cols))
-        .unionByName(closing.select(*cols))
-        .unionByName(keyed.select(*cols))
-    )
-    return ScdResult(out, classified, mark)
+    open_next = kept.select(*cols).unionByName(keyed.select(*cols))
+    out = closed.select(*cols).unionByName(closing.select(*cols)).unionByName(open_next)
+    return ScdResult(out, classified, mark, closed=closing.select(*cols), current=open_next)
 
 
 def scd3_prior(table: DataFrame, source: DataFrame, key: str, col: str, prior_col: str) -> ScdResult:

@@ -69,14 +69,20 @@ def customers_scd2_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return apply_scd2_extracts(ws, _images(tables.stg_customers, "customer_id", CUSTOMER_ATTRIBUTES))
 
 
-def apply_scd2_extracts(ws: Workspace, images, history: DataFrame | None = None, mark: int = 0) -> DataFrame:
+def apply_scd2_extracts(ws: Workspace, images, mark: int = 0) -> DataFrame:
+    """Apply extracts in order to a type 2 history stored in two parts: closed
+    versions, which never change again and are only appended, and the open
+    versions, rewritten after each extract.  A run writes what it closes plus
+    the open set, never the whole history."""
+    closed = current = None
     for day, image in images:
-        if history is None:
-            history = scd.empty_like(image, extra=scd.SCD2_COLUMNS, first=[("customer_sk", T.LongType())])
-        result = scd.scd2_version(history, image, "customer_id", CUSTOMER_ATTRIBUTES, "customer_sk", day, mark)
+        if current is None:
+            current = scd.empty_like(image, extra=scd.SCD2_COLUMNS, first=[("customer_sk", T.LongType())])
+        result = scd.scd2_version(current, image, "customer_id", CUSTOMER_ATTRIBUTES, "customer_sk", day, mark)
         mark = result.high_water_mark
-        history = ws.save("customers_scd2", result.table)
-    return history
+        closed = ws.append("customers_scd2_closed", result.closed)
+        current = ws.save("customers_scd2_open", result.current)
+    return closed.unionByName(current)
 
 
 def region_scd3_prior(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,7 +22,13 @@ _LOG_SCHEMA = "extract_date date, version int, high_water_mark long"
 
 
 class Scd2StreamState:
-    """History versions and the applied-extract log under one folder."""
+    """History and the applied-extract log under one folder.
+
+    The history is kept in two parts: the versions each applied extract
+    closed (one folder per applied extract, never rewritten afterwards) and
+    the open versions after each extract.  Writing a folder again on a replay
+    overwrites it, so a restart between the writes and the log entry cannot
+    duplicate rows."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
@@ -34,11 +40,18 @@ class Scd2StreamState:
         """(extract_date, version, high_water_mark) of the last applied extract, or None."""
         return self._log().orderBy(F.desc("version")).limit(1).collect()[0] if self._log().limit(1).count() else None
 
-    def history(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/history/v{version}")
+    def current(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/open/v{version}")
 
-    def commit(self, day, version: int, history: DataFrame, mark: int) -> None:
-        history.write.mode("overwrite").parquet(f"{self.root}/history/v{version}")
+    def history(self, version: int) -> DataFrame:
+        current = self.current(version)
+        schema = T.StructType(list(current.schema.fields) + [T.StructField("version", T.IntegerType())])
+        closed = self.spark.read.schema(schema).parquet(f"{self.root}/closed")
+        return closed.where(F.col("version") <= version).drop("version").unionByName(current)
+
+    def commit(self, day, version: int, closed: DataFrame, current: DataFrame, mark: int) -> None:
+        closed.write.mode("overwrite").parquet(f"{self.root}/closed/version={version}")
+        current.write.mode("overwrite").parquet(f"{self.root}/open/v{version}")
         self.spark.createDataFrame([(day, version, mark)], _LOG_SCHEMA).write.mode("append").parquet(
             f"{self.root}/applied")
 
@@ -51,12 +64,12 @@ def apply_extract_batch(batch: DataFrame, state: Scd2StreamState) -> None:
             continue  # already applied before a restart
         image = extract_image(rows, "customer_id", day).select("customer_id", *CUSTOMER_ATTRIBUTES)
         if last is None:
-            history = scd.empty_like(image, extra=scd.SCD2_COLUMNS, first=[("customer_sk", T.LongType())])
+            current = scd.empty_like(image, extra=scd.SCD2_COLUMNS, first=[("customer_sk", T.LongType())])
             version, mark = 0, 0
         else:
-            history, version, mark = state.history(last.version), last.version, last.high_water_mark
-        result = scd.scd2_version(history, image, "customer_id", CUSTOMER_ATTRIBUTES, "customer_sk", day, mark)
-        state.commit(day, version + 1, result.table, result.high_water_mark)
+            current, version, mark = state.current(last.version), last.version, last.high_water_mark
+        result = scd.scd2_version(current, image, "customer_id", CUSTOMER_ATTRIBUTES, "customer_sk", day, mark)
+        state.commit(day, version + 1, result.closed, result.current, result.high_water_mark)
         last = state.last()
 
 
