@@ -129,10 +129,10 @@ def save_fact(ws: Workspace, name: str, fact: DataFrame) -> DataFrame:
     from starforge.functions.expressions import month_key
 
     cols = fact.columns
-    # Rebalance on the partition column: adaptive execution coalesces small
-    # months into few files and splits a heavy month across several tasks.
-    monthly = fact.withColumn("order_month", month_key("order_date")).hint("rebalance", "order_month")
-    written = ws.save(name, monthly, partition_by=["order_month"])
+    # Partitioned by month for date pruning, bucketed by order id so merges
+    # and joins with the order lines on order id read it without a shuffle.
+    monthly = fact.withColumn("order_month", month_key("order_date"))
+    written = ws.save_bucketed(name, monthly, "order_id", partition_by=["order_month"])
     return written.select(*cols)
 
 
@@ -142,6 +142,6 @@ def order_lines_fact(wh: Warehouse) -> DataFrame:
 
     if "fact_order_details" not in wh._dims:
         lines = order_lines_to_load(wh.tables.stg_order_details, merged_fact(wh), wh.dim("dim_products"), None)
-        wh._dims["fact_order_details"] = wh.ws.save("fact_order_details", lines)
+        wh._dims["fact_order_details"] = wh.ws.save_bucketed("fact_order_details", lines, "order_id")
     return wh._dims["fact_order_details"]
 

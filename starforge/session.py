@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Catalog database holding bucketed work tables (their files live in run folders).
+WORK_DATABASE = "starforge_work"
 
 
 def build_session(
@@ -73,9 +75,11 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, root: str | None = None, label: str = "run"):
         self.spark = spark
-        self.root = root or f"{shared_dir(spark)}/starforge/{label}-{uuid.uuid4().hex[:12]}"
+        self.run_id = uuid.uuid4().hex[:12]
+        self.root = root or f"{shared_dir(spark)}/starforge/{label}-{self.run_id}"
         self._versions: dict[str, int] = {}
         self._schemas: dict = {}
+        self._tables: dict[str, str] = {}
 
     def path(self, name: str) -> str:
         version = self._versions.get(name)
@@ -94,6 +98,30 @@ class Workspace:
         self._schemas[name] = (df.schema, df.columns)
         return self.load(name)
 
+    def save_bucketed(
+        self, name: str, df: DataFrame, key: str, buckets: int | None = None, partition_by: list[str] | None = None
+    ) -> DataFrame:
+        """Write a new version bucketed (and sorted) by ``key``.
+
+        The table is registered in the catalog (bucketing lives there) with its
+        files under the run folder.  Joins and merges on ``key`` with another
+        side bucketed alike read it without a shuffle; against an unbucketed
+        side only that side is shuffled.
+        """
+        version = self._versions.get(name, 0) + 1
+        target = f"{self.root}/{name}/v{version}"
+        count = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE}")
+        table = f"{WORK_DATABASE}.{name}_{self.run_id}_v{version}"
+        writer = df.write.mode("errorifexists").option("path", target).bucketBy(count, key).sortBy(key)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.saveAsTable(table)
+        self._versions[name] = version
+        self._schemas[name] = (df.schema, df.columns)
+        self._tables[name] = table
+        return self.load(name)
+
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Append to the current version of a table (creating it if absent)."""
         if name not in self._versions:
@@ -105,9 +133,11 @@ class Workspace:
         return self.load(name)
 
     def load(self, name: str) -> DataFrame:
+        schema, columns = self._schemas[name]
+        if name in self._tables and self._tables[name].endswith(f"_v{self._versions[name]}"):
+            return self.spark.table(self._tables[name]).select(*columns)
         # Read with the written schema: an empty partitioned table has no
         # partition folders to infer it from.
-        schema, columns = self._schemas[name]
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*columns)
 
     def has(self, name: str) -> bool:
