@@ -71,13 +71,18 @@ def scd1_merge(
     high_water_mark: int = 0,
     delete_missing: bool = False,
     mode: str = "default",
+    materialize=None,
 ) -> ScdResult:
     """Type 1: overwrite changed rows in place (surrogate key kept), insert new
     keys with new surrogate keys, keep unchanged rows as stored, and delete
     source-absent keys only when ``delete_missing`` (an empty source then
     empties the table).  Deleted keys are never reused: numbering continues
-    from the high-water mark."""
+    from the high-water mark.  ``materialize`` (optional) writes the
+    classification and reads it back, for callers that derive several outputs
+    from it."""
     classified = merge_classify(table, source, key, tracked, mode)
+    if materialize is not None:
+        classified = materialize(classified)
     rows = merge_apply(classified, table.columns, key, tracked, delete_missing)
     out, mark = _number_inserts(rows, key, sk, high_water_mark)
     return ScdResult(out.select(*table.columns), classified, mark)
@@ -100,6 +105,7 @@ def scd2_version(
     as_of,
     high_water_mark: int = 0,
     mode: str = "default",
+    materialize=None,
 ) -> ScdResult:
     """Type 2: a changed open version is closed the day before ``as_of``; changed
     and new keys get an open version from ``as_of`` with a new surrogate key;
@@ -112,6 +118,8 @@ def scd2_version(
     current = current_rows(history)
     closed = history.where(~F.col("is_current"))
     classified = merge_classify(current, source.select(key, *attrs), key, tracked, mode)
+    if materialize is not None:
+        classified = materialize(classified)
     stored = [F.col(f"_t.{c}").alias(c) for c in history.columns if c != key]
     kept = classified.where(F.col("action").isin(UNCHANGED, DELETE)).select(key, *stored)
     # Closing a version before it started would corrupt the history: an as_of
@@ -190,11 +198,12 @@ def updated_images(classified: DataFrame, key: str, cols: Sequence[str], before:
 
 
 def scd4_before_image(
-    table: DataFrame, source: DataFrame, key: str, tracked: Sequence[str], as_of, mode: str = "default"
+    table: DataFrame, source: DataFrame, key: str, tracked: Sequence[str], as_of, mode: str = "default",
+    materialize=None,
 ) -> ScdResult:
     """Type 4: upsert (type 1, no deletes) and archive the values stored
     before each update, stamped with the change time and an open valid_to."""
-    result = scd1_merge(table, source, key, tracked, mode=mode)
+    result = scd1_merge(table, source, key, tracked, mode=mode, materialize=materialize)
     hist = updated_images(result.classified, key, tracked, before=True).select(
         "*", audit_stamp(_as_date(as_of)).alias("change_timestamp"),
         F.lit(None).cast("timestamp_ntz").alias("valid_to"),
@@ -204,12 +213,12 @@ def scd4_before_image(
 
 def scd4_after_image(
     table: DataFrame, source: DataFrame, key: str, tracked: Sequence[str], as_of, stamp_col: str,
-    mode: str = "default",
+    mode: str = "default", materialize=None,
 ) -> ScdResult:
     """Type 4: upsert and record the new values of updated rows with the run
     date in ``stamp_col``.  Callers replace the history with these rows
     (latest run only) or append them (an archive across runs)."""
-    result = scd1_merge(table, source, key, tracked, mode=mode)
+    result = scd1_merge(table, source, key, tracked, mode=mode, materialize=materialize)
     hist = updated_images(result.classified, key, tracked, before=False).select(
         "*", F.lit(_as_date(as_of)).alias(stamp_col)
     )

@@ -78,7 +78,8 @@ def apply_scd2_extracts(ws: Workspace, images, mark: int = 0) -> DataFrame:
     for day, image in images:
         if current is None:
             current = scd.empty_like(image, extra=scd.SCD2_COLUMNS, first=[("customer_sk", T.LongType())])
-        result = scd.scd2_version(current, image, "customer_id", CUSTOMER_ATTRIBUTES, "customer_sk", day, mark)
+        result = scd.scd2_version(current, image, "customer_id", CUSTOMER_ATTRIBUTES, "customer_sk", day, mark,
+                                  materialize=lambda df: ws.save("customers_scd2_changes", df))
         mark = result.high_water_mark
         closed = ws.append("customers_scd2_closed", result.closed)
         current = ws.save("customers_scd2_open", result.current)
@@ -116,7 +117,8 @@ def products_scd4_before_image(spark: SparkSession, base_dir: str) -> DataFrame:
     state = scd.empty_like(images[0][1])
     history = None
     for day, image in images:
-        result = scd.scd4_before_image(state, image, "product_id", PRODUCT_TRACKED, day)
+        result = scd.scd4_before_image(state, image, "product_id", PRODUCT_TRACKED, day,
+                                       materialize=lambda df: ws.save("product_changes", df))
         state = ws.save("products", result.table)
         history = ws.append("product_history", result.history)
     return history
@@ -130,7 +132,8 @@ def employees_scd4_after_image(spark: SparkSession, base_dir: str) -> DataFrame:
     state = scd.empty_like(images[0][1])
     history = None
     for day, image in images:
-        result = scd.scd4_after_image(state, image, "employee_id", EMPLOYEE_TRACKED, day, "end_date")
+        result = scd.scd4_after_image(state, image, "employee_id", EMPLOYEE_TRACKED, day, "end_date",
+                                      materialize=lambda df: ws.save("employee_changes", df))
         state = ws.save("employees", result.table)
         history = ws.save("employee_history", result.history)
     return history
@@ -144,7 +147,8 @@ def suppliers_scd4_cumulative(spark: SparkSession, base_dir: str) -> DataFrame:
     state = scd.empty_like(images[0][1])
     archive = None
     for day, image in images:
-        result = scd.scd4_after_image(state, image, "supplier_id", SUPPLIER_ATTRIBUTES, day, "archive_date")
+        result = scd.scd4_after_image(state, image, "supplier_id", SUPPLIER_ATTRIBUTES, day, "archive_date",
+                                      materialize=lambda df: ws.save("supplier_changes", df))
         state = ws.save("suppliers", result.table)
         archive = ws.append("supplier_archive", result.history)
     return archive

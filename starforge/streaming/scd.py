@@ -49,6 +49,12 @@ class Scd2StreamState:
         closed = self.spark.read.schema(schema).parquet(f"{self.root}/closed")
         return closed.where(F.col("version") <= version).drop("version").unionByName(current)
 
+    def changes(self, classified: DataFrame, version: int) -> DataFrame:
+        """Write one extract's classification once; both history parts read it."""
+        path = f"{self.root}/changes/v{version}"
+        classified.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def commit(self, day, version: int, closed: DataFrame, current: DataFrame, mark: int) -> None:
         closed.write.mode("overwrite").parquet(f"{self.root}/closed/version={version}")
         current.write.mode("overwrite").parquet(f"{self.root}/open/v{version}")
@@ -68,7 +74,8 @@ def apply_extract_batch(batch: DataFrame, state: Scd2StreamState) -> None:
             version, mark = 0, 0
         else:
             current, version, mark = state.current(last.version), last.version, last.high_water_mark
-        result = scd.scd2_version(current, image, "customer_id", CUSTOMER_ATTRIBUTES, "customer_sk", day, mark)
+        result = scd.scd2_version(current, image, "customer_id", CUSTOMER_ATTRIBUTES, "customer_sk", day, mark,
+                                  materialize=lambda df, v=version + 1: state.changes(df, v))
         state.commit(day, version + 1, result.closed, result.current, result.high_water_mark)
         last = state.last()
 
