@@ -188,6 +188,30 @@ def fact_window_append(fact: DataFrame | None, image_resolved: DataFrame, start:
 LOAD_MODES = ("merge", "insert")
 
 
+class FactLoad(NamedTuple):
+    table: DataFrame
+    errors: DataFrame
+    deleted_keys: DataFrame | None
+
+
+def fact_load(mode: str, fact: DataFrame | None, image_resolved: DataFrame, start: str, end: str,
+              as_of: str, materialize=None) -> FactLoad:
+    """Load the order fact by mode (compared ignoring case).
+
+    ``merge`` mirrors the whole resolved image, with no date bound on the load
+    or the quarantine; ``insert`` appends resolved image orders dated in
+    [start, end] that the fact lacks, and quarantines that window.  Any other
+    mode raises before anything is computed."""
+    m = check_mode(mode)
+    if m == "merge":
+        prior = fact if fact is not None else to_fact(image_resolved).limit(0)
+        merged = fact_snapshot_merge(prior, image_resolved, materialize=materialize)
+        return FactLoad(merged.table, fact_errors(image_resolved, as_of), merged.deleted_keys)
+    appended = fact_window_append(fact, image_resolved, start, end)
+    table = appended if fact is None else fact.unionByName(appended)
+    return FactLoad(table, fact_errors(date_window(image_resolved, "order_date", start, end), as_of), None)
+
+
 def check_mode(mode: str) -> str:
     """Normalise a load mode; anything but merge or insert (any case) fails."""
     m = (mode or "").strip().lower()
@@ -196,6 +220,13 @@ def check_mode(mode: str) -> str:
     return m
 
 
+def detail_lookup(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines whose order is in ``orders`` and product in ``products``; a line
+    missing either is dropped (semi joins, so no fan-out)."""
+    return (lines.join(orders.select("order_id"), "order_id", "left_semi")
+            .join(products.select("product_id"), "product_id", "left_semi"))
+
+
 def order_lines_to_load(
     stg_details: DataFrame, fact_orders: DataFrame, products: DataFrame, target: DataFrame | None
 ) -> DataFrame:
@@ -203,9 +234,8 @@ def order_lines_to_load(
     dimension, with price and quantity present, and whose (order, product)
     pair is not in the target yet."""
     lines = (
-        stg_details.where(F.col("unit_price").isNotNull() & F.col("quantity").isNotNull())
-        .join(fact_orders.select("order_id"), "order_id", "left_semi")
-        .join(products.select("product_id"), "product_id", "left_semi")
+        detail_lookup(stg_details.where(F.col("unit_price").isNotNull() & F.col("quantity").isNotNull()),
+                      fact_orders, products)
         .select(
             "order_id", "product_id", F.col("unit_price").cast("decimal(18,2)").alias("unit_price"),
             "quantity", F.col("discount").cast("decimal(5,2)").alias("discount"),

@@ -88,6 +88,18 @@ def scd1_merge(
     return ScdResult(out.select(*table.columns), classified, mark)
 
 
+def scd1_upsert(table: DataFrame, source: DataFrame, key: str, tracked: Sequence[str], sk: str | None = None,
+                high_water_mark: int = 0, mode: str = "default") -> ScdResult:
+    """Type 1 without deletes: overwrite changed rows, insert new keys."""
+    return scd1_merge(table, source, key, tracked, sk, high_water_mark, False, mode)
+
+
+def scd1_sync(table: DataFrame, source: DataFrame, key: str, tracked: Sequence[str], sk: str | None = None,
+              high_water_mark: int = 0, mode: str = "default") -> ScdResult:
+    """Type 1 with deletes: the table mirrors the source; an empty source empties it."""
+    return scd1_merge(table, source, key, tracked, sk, high_water_mark, True, mode)
+
+
 SCD2_COLUMNS = (("valid_from", T.IntegerType()), ("valid_to", T.IntegerType()), ("is_current", T.BooleanType()))
 
 
@@ -223,3 +235,13 @@ def scd4_after_image(
         "*", F.lit(_as_date(as_of)).alias(stamp_col)
     )
     return result._replace(history=hist)
+
+
+def scd4_cumulative(table: DataFrame, archive: DataFrame | None, source: DataFrame, key: str,
+                    tracked: Sequence[str], as_of, stamp_col: str = "archive_date",
+                    materialize=None) -> ScdResult:
+    """Type 4 with an archive kept across runs: upsert, and add the new values
+    of this run's updated rows (stamped with the run date) to the archive."""
+    result = scd4_after_image(table, source, key, tracked, as_of, stamp_col, materialize=materialize)
+    history = result.history if archive is None else archive.unionByName(result.history)
+    return result._replace(history=history)

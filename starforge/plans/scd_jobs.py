@@ -44,7 +44,8 @@ def run_scd1(spark, base_dir, table_name, staging_name, key, tracked, sk, delete
     state = scd.empty_like(images[0][1], first=[(sk, T.LongType())])
     mark = 0
     for _, image in images:
-        result = scd.scd1_merge(state, image, key, tracked, sk, mark, delete_missing)
+        step = scd.scd1_sync if delete_missing else scd.scd1_upsert
+        result = step(state, image, key, tracked, sk, mark)
         mark = result.high_water_mark
         state = ws.save(table_name, result.table)
     return state

@@ -42,3 +42,8 @@ def range_ingest_many(pairs, date_col: str, start: str, end: str) -> tuple[dict,
         c = rows.agg(F.count(F.lit(1)).alias("copied_rows")).select(F.lit(name).alias("name"), "copied_rows")
         counts = c if counts is None else counts.unionByName(c)
     return targets, counts
+
+
+def range_delete(table: DataFrame, date_col: str, start: str, end: str) -> DataFrame:
+    """The table after deleting rows dated within [start, end]; undated rows survive."""
+    return range_survivors(table, date_col, start, end)
