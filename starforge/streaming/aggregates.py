@@ -28,16 +28,19 @@ def _overwrite(path: str):
 def order_lines_stream_daily_revenue(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Running line count and revenue per order day from streamed order lines;
     each line's day comes from the latest staged version of its order."""
-    tables, ws = Tables(spark, base_dir), Workspace(spark, root=root, label="daily_revenue_stream")
-    days = order_image(tables.stg_orders.select("raw_id", "order_id", "order_date")).where(F.col("order_date").isNotNull()).select(
-        "order_id", F.to_date("order_date").alias("order_day"))
+    tables, ws = Tables(spark, base_dir), Workspace(spark, label="daily_revenue_stream")
+    root = root or ws.root  # stream state and results; derived static data goes to this run's folder
+    days = order_image(tables.stg_orders.select("raw_id", "order_id", "order_date")).where(
+        F.col("order_date").isNotNull()).select("order_id", F.to_date("order_date").alias("order_day"))
+    # Written once, bucketed by order id: each micro-batch's join then shuffles
+    # only the batch's lines, never the whole order image again.
+    days = ws.save_bucketed("order_days", days, "order_id")
     lines = table_stream(spark, base_dir, "stg_order_details").where(
         F.col("unit_price").isNotNull() & F.col("quantity").isNotNull())
     agg = lines.join(days, "order_id").groupBy("order_day").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum(line_revenue()).cast("decimal(38,4)").alias("revenue"))
-    path = f"{ws.root}/daily_revenue"
-    run_to_completion(agg.writeStream.outputMode("complete").foreachBatch(_overwrite(path)),
-                      f"{ws.root}/_checkpoint")
+    path = f"{root}/daily_revenue"
+    run_to_completion(agg.writeStream.outputMode("complete").foreachBatch(_overwrite(path)), f"{root}/_checkpoint")
     return spark.read.parquet(path).select("order_day", "line_count", "revenue")
 
 
