@@ -6,8 +6,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge.functions.expressions import month_key
 from starforge.operators import dimensions as D
-from starforge.operators.facts import OrderDimensions, order_image, resolve_order_keys
+from starforge.operators.facts import (
+    OrderDimensions,
+    order_image,
+    order_lines_to_load,
+    resolve_order_keys,
+    resolved,
+    to_fact,
+)
+from starforge.operators.lookup import lineage_gate
 from starforge.session import Workspace
 from starforge.sources.staging import Tables
 
@@ -18,10 +27,17 @@ WINDOW_END = "2024-12-31 00:00:00"
 LOAD_AS_OF = "2025-01-15 00:00:00"
 PRIOR_LOAD_CUTOFF = "2024-10-01 00:00:00"
 
+# Dimensions without parents, by name.
+BASE_SPECS = {s.name: s for s in (D.CUSTOMERS, D.SUPPLIERS, D.CATEGORIES, D.SHIPPERS, D.REGIONS)}
+
 
 @dataclass
 class Warehouse:
-    """Dimensions of one build, loaded on first use and written to the workspace."""
+    """The dimensions of one build, loaded on first use.
+
+    Keyed dimensions get surrogate keys and are written to the workspace;
+    member sets hold the same rows without keys, which is all a lookup needs
+    when the facts keep natural keys."""
 
     spark: SparkSession
     tables: Tables
@@ -34,8 +50,6 @@ class Warehouse:
         self._dims: dict[str, DataFrame] = {}
 
     def _staging(self, name: str) -> DataFrame:
-        from starforge.operators.lookup import lineage_gate
-
         df = getattr(self.tables, name)
         if self.registry is not None:
             df = lineage_gate(df, self.registry, name)
@@ -61,7 +75,7 @@ class Warehouse:
         elif name == "dim_employees":
             load = D.load_employees(self._staging("stg_employees"))
         else:
-            spec = {s.name: s for s in (D.CUSTOMERS, D.SUPPLIERS, D.CATEGORIES, D.SHIPPERS, D.REGIONS)}[name]
+            spec = BASE_SPECS[name]
             load = D.load_dimension(spec, self._staging(spec.staging_table))
         self._dims[cache] = self.ws.save(name, load.table)
         return self._dims[cache]
@@ -79,7 +93,7 @@ class Warehouse:
         elif name == "dim_employees":
             rows = D.link_managers(D.candidate_members(D.EMPLOYEES, self._staging("stg_employees")))
         else:
-            spec = {s.name: s for s in (D.CUSTOMERS, D.SUPPLIERS, D.CATEGORIES, D.SHIPPERS, D.REGIONS)}[name]
+            spec = BASE_SPECS[name]
             rows = D.candidate_members(spec, self._staging(spec.staging_table))
         self._dims[cache] = rows
         return rows
@@ -99,7 +113,7 @@ def open_warehouse(
 
 
 def resolved_image(wh: Warehouse, rows: DataFrame | None = None, write: bool = True) -> DataFrame:
-    """Order image (latest version per order) with the four surrogate-key columns.
+    """Order image (latest version per order) with the four resolved-key columns.
 
     The image of all staged orders is written once per build and reused: the
     merge, the quarantine and the reports all read it."""
@@ -115,8 +129,6 @@ def resolved_image(wh: Warehouse, rows: DataFrame | None = None, write: bool = T
 def merged_fact(wh: Warehouse) -> DataFrame:
     """Order fact after a merge-mode load into an empty fact: every resolved
     image order, written partitioned by order month."""
-    from starforge.operators.facts import resolved, to_fact
-
     if "fact_orders" not in wh._dims:
         fact = to_fact(resolved_image(wh).where(resolved()))
         wh._dims["fact_orders"] = save_fact(wh.ws, "fact_orders", fact)
@@ -126,8 +138,6 @@ def merged_fact(wh: Warehouse) -> DataFrame:
 def save_fact(ws: Workspace, name: str, fact: DataFrame) -> DataFrame:
     """Write an order fact partitioned by order month; return it without the
     partition column."""
-    from starforge.functions.expressions import month_key
-
     cols = fact.columns
     # Rebalance on the partition column: adaptive execution coalesces small
     # months into few files and splits a heavy month across several tasks.
@@ -137,9 +147,7 @@ def save_fact(ws: Workspace, name: str, fact: DataFrame) -> DataFrame:
 
 
 def order_lines_fact(wh: Warehouse) -> DataFrame:
-    """Order-line fact after appending into an empty target."""
-    from starforge.operators.facts import order_lines_to_load
-
+    """Order-line fact after appending into an empty target, bucketed by order id."""
     if "fact_order_details" not in wh._dims:
         lines = order_lines_to_load(wh.tables.stg_order_details, merged_fact(wh), wh.dim("dim_products"), None)
         wh._dims["fact_order_details"] = wh.ws.save_bucketed("fact_order_details", lines, "order_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators import dimensions as D
 from starforge.operators import scd
+from starforge.operators.facts import date_window, fact_errors, resolve_order_keys
 from starforge.operators.images import extract_image
 from starforge.operators.lineage import lineage_link, lineage_register, lineage_register_new
 from starforge.operators.merge import DELETE, INSERT, UPDATE
@@ -74,8 +75,6 @@ def staging_load_audit(spark: SparkSession, base_dir: str, run_id: str = "run-20
     """Counts of inserted, updated, deleted and rejected rows for one run that
     applies the 2024-03-01 extract to categories (type 1 with deletes) and
     shippers (type 1), and quarantines orders of the yearly window."""
-    from starforge.operators.facts import fact_errors, resolve_order_keys, date_window
-
     wh = open_warehouse(spark, base_dir, "staging_load_audit")
     parts = []
     for table_name, stg, key, tracked, deletes in (
