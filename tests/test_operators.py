@@ -99,3 +99,14 @@ def test_range_delete_keeps_undated(spark):
 
     rows = spark.createDataFrame([(1, dt.datetime(2024, 5, 1)), (2, None)], "id int, d timestamp_ntz")
     assert [r.id for r in range_delete(rows, "d", "2024-01-01 00:00:00", "2024-12-31 00:00:00").collect()] == [2]
+
+
+@pytest.mark.parametrize("method", ["semi", "aggregate"])
+def test_image_methods_agree(spark, method):
+    from starforge.operators.images import first_by_key, latest_by_key
+
+    # made up for the test: a hot key 1, a null key, and ties broken by raw id
+    rows = [(i, 1, f"v{i}") for i in range(1, 40)] + [(50, 2, "x"), (51, None, "y"), (52, 2, None)]
+    df = spark.createDataFrame(rows, "raw_id long, k int, v string").repartition(5)
+    assert sorted(map(tuple, latest_by_key(df, "k", method=method).collect())) == [(39, 1, "v39"), (52, 2, None)]
+    assert sorted(map(tuple, first_by_key(df, "k", method=method).collect())) == [(1, 1, "v1"), (50, 2, "x")]
