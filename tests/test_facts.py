@@ -92,3 +92,16 @@ def test_snapshot_merge_rerun_changes_nothing(spark, sf001):
     actions = {r.action for r in again.classified.select("action").distinct().collect()}
     assert actions <= {"UNCHANGED", "SKIP"}
     assert again.table.count() == merged.count()
+
+
+def test_order_deletes_cascade_to_lines(spark):
+    from starforge.operators.integrity import cascade_delete
+
+    # made up for the test: orders 1 and 2 with lines; order 2 is deleted
+    orders = spark.createDataFrame([(1,), (2,)], "order_id long")
+    lines = spark.createDataFrame([(1, 10), (2, 20), (2, 21)], "order_id long, product_id long")
+    deleted, remaining = cascade_delete({"fact_orders": orders, "fact_order_details": lines},
+                                        J.ORDER_LINE_RELATIONS, "fact_orders",
+                                        spark.createDataFrame([(2,)], "order_id long"))
+    assert sorted(map(tuple, remaining["fact_order_details"].collect())) == [(1, 10)]
+    assert sorted(map(tuple, deleted["fact_order_details"].collect())) == [(2, 20), (2, 21)]
