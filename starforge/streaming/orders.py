@@ -43,13 +43,19 @@ class UpsertTable:
     def read(self) -> DataFrame:
         last = self._bases()
         deltas = self.spark.read.schema(self._with_batch()).parquet(f"{self.root}/deltas")
-        if last:
-            version, last_batch = last[0]
-            base = self.spark.read.schema(self.schema).parquet(f"{self.root}/base/v{version}")
-            rows = base.unionByName(deltas.where(F.col("batch_id") > last_batch).drop("batch_id"))
-        else:
-            rows = deltas.drop("batch_id")
-        return latest_by_key(rows, self.key, self.order_col)
+        if not last:
+            return latest_by_key(deltas.drop("batch_id"), self.key, self.order_col)
+        version, last_batch = last[0]
+        base = self.spark.read.schema(self.schema).parquet(f"{self.root}/base/v{version}")
+        newer = latest_by_key(deltas.where(F.col("batch_id") > last_batch).drop("batch_id"), self.key,
+                              self.order_col)
+        # The base already holds one row per key: only keys the newer deltas
+        # touch are contested.  The joins below build on that small key set,
+        # so the base itself is never shuffled.
+        touched = newer.select(self.key)
+        contested = latest_by_key(base.join(touched, self.key, "left_semi").unionByName(newer), self.key,
+                                  self.order_col)
+        return base.join(touched, self.key, "left_anti").unionByName(contested)
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
