@@ -145,3 +145,10 @@ def test_upsert_table_compacts_without_changing_results(spark, sf001, con001):
     out = orders.orders_stream_upsert(spark, folder, root=root, compact_every=1)
     assert_matches(out, con001, UPSERT_SQL)
     assert os.path.isdir(f"{root}/fact_orders_stream/base/v2")
+
+
+def test_more_streams_on_odd_rows(spark, odd, con_odd):
+    assert_matches(aggregates.sales_stream_store_month(spark, odd), con_odd, STORE_MONTH_SQL, digits=4)
+    sql = f"SELECT customer_sk, customer_id, company_name, city, phone, valid_from, valid_to, is_current " \
+          f"FROM ({CUSTOMERS_SCD2_HISTORY_SQL})"
+    assert_matches(scd.customers_stream_scd2(spark, odd), con_odd, sql)
