@@ -50,3 +50,47 @@ def test_surrogate_keys_are_consecutive_in_key_order(spark, keys, parts, start):
     got = {r.k: r.sk for r in assign_surrogate_keys(df, "sk", "k", start, parts).collect()}
     ordered = sorted(keys, key=lambda s: s.encode("utf-8"))
     assert got == {k: start + i + 1 for i, k in enumerate(ordered)}
+
+
+DAYS = [__import__("datetime").date(2024, m, 1) for m in (1, 3, 6)]
+
+
+def _key(day):
+    return day.year * 10000 + day.month * 100 + day.day
+
+
+def expected_type2(extracts):
+    """Plain-Python type 2 history: (sk, key, name, valid_from, valid_to, is_current)."""
+    import datetime as dt
+
+    versions, open_by_key, mark = [], {}, 0
+    for day, image in zip(DAYS, extracts):
+        changed_or_new = []
+        for k in sorted(image):
+            cur = open_by_key.get(k)
+            if cur is None or _norm(versions[cur][2]) != _norm(image[k]):
+                changed_or_new.append(k)
+        for k in changed_or_new:
+            cur = open_by_key.get(k)
+            if cur is not None:
+                sk, key, name, vf, _, _ = versions[cur]
+                versions[cur] = (sk, key, name, vf, _key(day - dt.timedelta(days=1)), False)
+            mark += 1
+            versions.append((mark, k, image[k], _key(day), None, True))
+            open_by_key[k] = len(versions) - 1
+    return sorted(versions)
+
+
+@SETTINGS
+@given(extracts=st.lists(st.dictionaries(st.integers(0, 6), names, max_size=5), min_size=1, max_size=3))
+def test_type2_history_matches_model(spark, extracts):
+    hist = spark.createDataFrame([], "sk long, key int, name string, valid_from int, valid_to int, "
+                                     "is_current boolean")
+    mark = 0
+    for day, image in zip(DAYS, extracts):
+        src = spark.createDataFrame(list(image.items()), "key int, name string")
+        result = scd.scd2_version(hist, src, "key", ["name"], "sk", day, mark)
+        hist, mark = result.table, result.high_water_mark
+    got = sorted(tuple(r) for r in hist.select("sk", "key", "name", "valid_from", "valid_to", "is_current")
+                 .collect())
+    assert got == expected_type2(extracts)
