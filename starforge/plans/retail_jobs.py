@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from starforge.functions.expressions import fiscal_month, fiscal_year, month_name
 from starforge.operators import retail as R
+from starforge.operators.keys import assign_surrogate_keys
 from starforge.session import Workspace
 from starforge.sources.staging import Tables
 
@@ -43,14 +44,16 @@ def retail_dim_time(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def retail_fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales fact per store, item, period, district and scenario; written with
-    the dimension surrogate keys."""
+    its own surrogate key and the dimension surrogate keys."""
     t, ws = _open(spark, base_dir, "retail_fact_sales")
     stores, sales = t.retail_stores, t.retail_sales
     districts = ws.save("dim_district", R.dim_district(stores))
     dims = (ws.save("dim_store", R.dim_store(stores, districts)), ws.save("dim_item", R.dim_item(sales)),
             ws.save("dim_time", R.dim_time(sales)), districts)
-    fact = ws.save("fact_sales", R.attach_keys(R.fact_sales(sales, stores), *dims))
-    return fact.select("location_id", "item_id", "reporting_period_id", "district_id", "scenario_id", *R.MEASURES)
+    grain = ["location_id", "item_id", "reporting_period_id", "district_id", "scenario_id"]
+    keyed = assign_surrogate_keys(R.fact_sales(sales, stores), "sales_sk", grain)
+    fact = ws.save("fact_sales", R.attach_keys(keyed, *dims))
+    return fact.select(*grain, *R.MEASURES)
 
 
 def sales_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
