@@ -94,3 +94,20 @@ def test_type2_history_matches_model(spark, extracts):
     got = sorted(tuple(r) for r in hist.select("sk", "key", "name", "valid_from", "valid_to", "is_current")
                  .collect())
     assert got == expected_type2(extracts)
+
+
+@SETTINGS
+@given(pairs=st.lists(st.tuples(names, names, names, names), min_size=1, max_size=20))
+def test_change_modes_obey_their_laws(spark, pairs):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from starforge.functions.expressions import change_detect
+
+    df = spark.createDataFrame(pairs, "a1 string, b1 string, a2 string, b2 string")
+    old, new = [F.col("a1"), F.col("b1")], [F.col("a2"), F.col("b2")]
+    types = [T.StringType(), T.StringType()]
+    flags = df.select(*[change_detect(old, new, types, m).alias(m) for m in ("default", "ignore_case", "strict")])
+    for r in flags.collect():
+        assert not r.default or r.strict
+        assert not r.ignore_case or r.default
