@@ -105,3 +105,8 @@ def test_order_deletes_cascade_to_lines(spark):
                                         spark.createDataFrame([(2,)], "order_id long"))
     assert sorted(map(tuple, remaining["fact_order_details"].collect())) == [(1, 10)]
     assert sorted(map(tuple, deleted["fact_order_details"].collect())) == [(2, 20), (2, 21)]
+
+
+def test_insert_mode_matches_window_append(spark, sf001, con001):
+    df = J.fact_orders_load_by_mode(spark, sf001, mode="INSERT")
+    assert_matches(df, con001, J.FACT_ORDERS_WINDOW_APPEND_SQL)
