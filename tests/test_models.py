@@ -36,3 +36,11 @@ def test_trend_recovers_a_line(spark):
     fc = J.forecast(trend, seasonal, 2).orderBy("forecast_month").collect()
     assert [r.forecast_month for r in fc] == [202501, 202502]
     assert abs(fc[0].forecast_sales - 220.0) < 1e-6 and abs(fc[1].forecast_sales - 230.0) < 1e-6
+
+
+def test_models_on_odd_rows(spark, odd):
+    scored = J.late_shipment_model(spark, odd)
+    assert scored.count() > 0
+    assert scored.where("late_probability < 0 OR late_probability > 1 OR late_probability IS NULL").count() == 0
+    forecast = J.store_sales_forecast(spark, odd)
+    assert forecast.where(F.col("forecast_sales").isNull()).count() == 0
