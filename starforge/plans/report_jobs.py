@@ -280,3 +280,29 @@ SELECT raw_id, order_id, CASE WHEN c AND e AND s AND t THEN 'loaded' ELSE 'quara
        WHEN NOT s THEN 'Missing Shippers_sk_fk' WHEN NOT t THEN 'Missing Territories_sk_fk' END AS error_description
 FROM r2"""
 )
+
+
+def order_quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine trend: per order month and first failing reason, the staged
+    order rows (every version) that cannot load and the distinct orders among
+    them.  Rows without an order date form the NULL month."""
+    wh = open_warehouse(spark, base_dir, "order_quarantine_summary")
+    rows = wh.tables.stg_orders.where(F.col("order_id").isNotNull())
+    errors = fact_errors(resolve_order_keys(rows, wh.order_dimensions()), LOAD_AS_OF)
+    return errors.groupBy(month_key("order_date").alias("order_month"), "error_description").agg(
+        F.count(F.lit(1)).alias("quarantined_rows"), F.countDistinct("order_id").alias("orders"))
+
+
+ORDER_QUARANTINE_SUMMARY_SQL = ORDER_DIMENSIONS_CTE + """
+checked AS (
+  SELECT o.*,
+    coalesce(lower(rtrim(o.customer_id)) IN (SELECT lower(rtrim(customer_id)) FROM dim_customers), false) AS c,
+    coalesce(o.employee_id IN (SELECT employee_id FROM dim_employees), false) AS e,
+    coalesce(o.ship_via IN (SELECT shipper_id FROM dim_shippers), false) AS s,
+    coalesce(o.territory_id IN (SELECT territory_id FROM dim_territories), false) AS t
+  FROM stg_orders o WHERE o.order_id IS NOT NULL)
+SELECT CAST(strftime(order_date, '%Y%m') AS INTEGER) AS order_month,
+  CASE WHEN NOT c THEN 'Missing Customer_sk_fk' WHEN NOT e THEN 'Missing Employee_sk_fk'
+       WHEN NOT s THEN 'Missing Shippers_sk_fk' ELSE 'Missing Territories_sk_fk' END AS error_description,
+  count(*) AS quarantined_rows, count(DISTINCT order_id) AS orders
+FROM checked WHERE NOT (c AND e AND s AND t) GROUP BY 1, 2"""

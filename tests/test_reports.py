@@ -13,6 +13,7 @@ CASES = [
     (J.order_load_reconciliation, J.ORDER_LOAD_RECONCILIATION_SQL),
     (J.orders_point_in_time_customer, J.ORDERS_POINT_IN_TIME_CUSTOMER_SQL),
     (J.quarantine_replay, J.QUARANTINE_REPLAY_SQL),
+    (J.order_quarantine_summary, J.ORDER_QUARANTINE_SUMMARY_SQL),
 ]
 
 
