@@ -42,17 +42,12 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir``.  When the session has none, fall back to
-    a folder under the session's SQL warehouse directory and register it as the
-    checkpoint directory, so ``DataFrame.checkpoint`` works as well.
+    a folder under the session's SQL warehouse directory.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
         return configured.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    fallback = f"{warehouse}/_starforge_checkpoints"
-    spark.conf.set(CHECKPOINT_CONF, fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_starforge_checkpoints"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
