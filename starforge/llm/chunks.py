@@ -59,6 +59,26 @@ def _chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def word_numbers(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Every word as a number, the distinct words in that order, and where each text's words begin.
+
+    Words are runs of anything but ASCII white space; ``lower`` maps A-Z to a-z first.
+    """
+    data, offsets = text_bytes(texts)
+    data = np.ascontiguousarray(_LOWER[data] if lower else data)
+    space, first = _SPACE[data], offsets[:-1][np.diff(offsets) > 0]
+    begins, stops = ~space, space.copy()
+    begins[1:] &= space[:-1]
+    stops[1:] &= ~space[:-1]
+    begins[first] = ~space[first]
+    at = np.append(0, np.cumsum(begins))[offsets]
+    # Runs of words and of white space in turn; only the words are numbered.
+    bounds = np.append(np.flatnonzero(begins | stops), len(data)).astype(np.int32)
+    runs = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    words = runs.filter(pa.array(begins[bounds[:-1]])).dictionary_encode()
+    return words.indices.to_numpy().astype(np.int64), words.dictionary, at
+
+
 class ChunkEncoder:
     """Encodes texts chunk by chunk and remembers chunks between batches of a worker.
 

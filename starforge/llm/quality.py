@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.chunks import _SPACE, text_bytes, text_slices
+from starforge.llm.chunks import _SPACE, text_bytes, text_slices, word_numbers
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -67,24 +67,11 @@ def _duplicate_lines(text: bytes) -> int:
 def _measure(texts: pa.Array) -> pa.StructArray:
     data, offsets = text_bytes(texts)
     space = _SPACE[data]
-    begins = ~space
-    begins[1:] &= space[:-1]
-    begins[offsets[:-1][np.diff(offsets) > 0]] = ~space[offsets[:-1][np.diff(offsets) > 0]]
-    n_words = _sums(begins, offsets)
-    # A word runs to the next white space or text; white space after it is cut off by a second bound.
-    stops = space.copy()
-    stops[1:] &= ~space[:-1]
-    bounds = np.flatnonzero(stops | begins)
-    bounds = np.append(bounds, len(data)).astype(np.int32)
-    runs = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
-    is_word = begins[bounds[:-1]]
-    runs = runs.filter(pa.array(is_word)).dictionary_encode()
-    numbers, n_distinct = runs.indices.to_numpy().astype(np.int64), len(runs.dictionary)
-    at = np.append(0, np.cumsum(n_words))
-    repeated = [_repeated(numbers[a:b], n_distinct) for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
+    numbers, distinct, at = word_numbers(texts)
+    repeated = [_repeated(numbers[a:b], len(distinct)) for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
     cuts = offsets.tolist()
     lines = [_duplicate_lines(data[a:b].tobytes()) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-    found = [n_words, _sums(~space & ((data & 0xC0) != 0x80), offsets), _sums(_SYMBOL[data], offsets), lines, repeated]
+    found = [np.diff(at), _sums(~space & ((data & 0xC0) != 0x80), offsets), _sums(_SYMBOL[data], offsets), lines, repeated]
     return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in found], list(MEASURES))
 
 
