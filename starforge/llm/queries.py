@@ -18,9 +18,11 @@ from starforge.llm.packing import pack_documents
 from starforge.llm.quality import MEASURES, passes, quality_ledger
 from starforge.llm.secrets import find_secrets
 from starforge.llm.shards import assign_shards
+from starforge.llm.shingle_join import near_duplicates
 from starforge.llm.token_files import read_token_files, write_token_files
 from starforge.llm.token_spans import count_section_tokens
 from starforge.llm.url_filter import judge_url
+from starforge.llm.vector_join import near_duplicate_vectors
 from starforge.session import shared_dir
 
 
@@ -38,6 +40,16 @@ def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return pages.select("page_id", judge_url(F.col("url")).alias("judged")).select("page_id", "judged.*")
 
 
+def near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vector's links to near-duplicate vectors of its label, and the group it belongs to."""
+    return near_duplicate_vectors(_read(spark, base_dir, "embeddings"))
+
+
+def near_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's number of shingles and the group of near duplicates it belongs to."""
+    return near_duplicates(_read(spark, base_dir, "documents"))
+
+
 def packed_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of each document stands in the training sequences, with a checksum of its ids."""
     packed = pack_documents(_read(spark, base_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1)
