@@ -108,7 +108,9 @@ class Workspace:
         count = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE}")
         table = f"{WORK_DATABASE}.{name}_{self.run_id}_v{version}"
-        writer = df.write.mode("errorifexists").option("path", target).bucketBy(count, key).sortBy(key)
+        # One task per bucket, so that each bucket is one file.
+        dealt = df.repartition(count, key)
+        writer = dealt.write.mode("errorifexists").option("path", target).bucketBy(count, key).sortBy(key)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(table)

@@ -2,8 +2,9 @@
 
 Each micro-batch may carry one or more whole extracts; they are applied in
 date order, each as of its extract date.  The history is written after every
-extract together with a log of applied extracts, so a restart skips any
-extract already applied (or older than the last one applied).
+extract together with a log of applied extracts, so a restart skips what its
+batch had already applied.  More rows of the last extract may follow in a later
+batch; rows of an older extract cannot be applied any more and fail the stream.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from starforge.plans.scd_jobs import CUSTOMER_ATTRIBUTES
 from starforge.session import Workspace
 from starforge.streaming.sources import run_to_completion, table_stream
 
-_LOG_SCHEMA = "extract_date date, version int, high_water_mark long"
+_LOG_SCHEMA = "extract_date date, version int, high_water_mark long, batch long"
 
 
 class Scd2StreamState:
@@ -55,19 +56,21 @@ class Scd2StreamState:
         classified.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def commit(self, day, version: int, closed: DataFrame, current: DataFrame, mark: int) -> None:
+    def commit(self, day, version: int, closed: DataFrame, current: DataFrame, mark: int, batch: int) -> None:
         closed.write.mode("overwrite").parquet(f"{self.root}/closed/version={version}")
         current.write.mode("overwrite").parquet(f"{self.root}/open/v{version}")
-        self.spark.createDataFrame([(day, version, mark)], _LOG_SCHEMA).write.mode("append").parquet(
+        self.spark.createDataFrame([(day, version, mark, batch)], _LOG_SCHEMA).write.mode("append").parquet(
             f"{self.root}/applied")
 
 
-def apply_extract_batch(batch: DataFrame, state: Scd2StreamState) -> None:
+def apply_extract_batch(batch: DataFrame, batch_id: int, state: Scd2StreamState) -> None:
     rows = batch.select("raw_id", "extract_date", "customer_id", *CUSTOMER_ATTRIBUTES)
     last = state.last()
     for day in extract_dates(rows):
-        if last is not None and day <= last.extract_date:
-            continue  # already applied before a restart
+        if last is not None and day < last.extract_date:
+            if last.batch == batch_id:
+                continue  # applied by this batch before a restart
+            raise ValueError(f"extract of {day} arrived after that of {last.extract_date} was applied")
         image = extract_image(rows, "customer_id", day).select("customer_id", *CUSTOMER_ATTRIBUTES)
         if last is None:
             current = scd.empty_like(image, extra=scd.SCD2_COLUMNS, first=[("customer_sk", T.LongType())])
@@ -76,7 +79,8 @@ def apply_extract_batch(batch: DataFrame, state: Scd2StreamState) -> None:
             current, version, mark = state.current(last.version), last.version, last.high_water_mark
         result = scd.scd2_version(current, image, "customer_id", CUSTOMER_ATTRIBUTES, "customer_sk", day, mark,
                                   materialize=lambda df, v=version + 1: state.changes(df, v))
-        state.commit(day, version + 1, result.closed, result.current, result.high_water_mark)
+        state.commit(day, version + 1, result.closed, result.current, result.high_water_mark,
+                     batch_id)
         last = state.last()
 
 
@@ -87,8 +91,8 @@ def customers_stream_scd2(spark: SparkSession, base_dir: str, root: str | None =
     state = Scd2StreamState(spark, f"{ws.root}/state")
     # Appending nothing creates the log on the first run and keeps it on a restart.
     spark.createDataFrame([], _LOG_SCHEMA).write.mode("append").parquet(f"{state.root}/applied")
-    stream = table_stream(spark, base_dir, "stg_customers")
-    run_to_completion(stream.writeStream.foreachBatch(lambda b, _: apply_extract_batch(b, state)),
+    stream = table_stream(spark, base_dir, "stg_customers", max_files_per_trigger=None)
+    run_to_completion(stream.writeStream.foreachBatch(lambda b, i: apply_extract_batch(b, i, state)),
                       f"{ws.root}/_checkpoint")
     final = state.last()
     history = state.history(final.version)

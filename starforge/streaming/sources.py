@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_stream(
-    spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = 64
 ) -> DataFrame:
     """Stream the Parquet files of ``table`` landing in ``folder``.
 
-    Files match ``<table>.parquet`` or ``<table>-*.parquet`` (later drops of
-    the same table); the schema is taken from the files already there.
+    A drop is ``<table>.parquet`` or ``<table>-*.parquet`` (later drops of the
+    same table), either one file or a folder of part files; the schema is taken
+    from the drops already there.  A micro-batch takes at most
+    ``max_files_per_trigger`` files (None: all that have landed).
     """
-    pattern = f"{table}{{.parquet,-*.parquet}}"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    drops = f"{folder}/{table}{{.parquet,-*.parquet}}"
+    reader = spark.readStream.schema(spark.read.parquet(drops).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(drops)
 
 
 def run_to_completion(writer, checkpoint: str) -> None:

@@ -1,6 +1,8 @@
 from pyspark.sql import functions as F
 
 from starforge.plans import fact_jobs as J
+from starforge.plans.common import open_warehouse
+from starforge.session import Workspace
 from tests.oracle import assert_matches
 
 
@@ -53,8 +55,6 @@ def test_reruns_change_nothing(spark, sf001):
 
 
 def test_range_reload_is_idempotent(spark, sf001):
-    from starforge.plans.common import open_warehouse
-
     once = J.fact_orders_range_reload(spark, sf001)
     wh = open_warehouse(spark, sf001, "t_reload")
     twice = J.reload_window(wh, once, lambda df: df.select(*once.columns) if "loaded_from_raw_id" in df.columns
@@ -110,3 +110,21 @@ def test_order_deletes_cascade_to_lines(spark):
 def test_insert_mode_matches_window_append(spark, sf001, con001):
     df = J.fact_orders_load_by_mode(spark, sf001, mode="INSERT")
     assert_matches(df, con001, J.FACT_ORDERS_WINDOW_APPEND_SQL)
+
+
+def test_range_reload_replaces_an_order_that_moved_into_the_window(spark, sf001):
+    fact = J.fact_orders_range_reload(spark, sf001)
+    wh = open_warehouse(spark, sf001, "t_reload_moved")
+    moved = fact.where("order_date between '2024-01-01' and '2024-12-31'").limit(5)
+    moved = wh.ws.save("moved", moved)
+    old = moved.withColumn("order_date", F.lit(None).cast("timestamp_ntz")).withColumn("freight", F.lit(-1).cast("decimal(18,2)"))
+    project = lambda df: df.select(*[
+        F.col("raw_id").alias(c) if c == "loaded_from_raw_id" else F.col(c).cast(fact.schema[c].dataType).alias(c) for c in fact.columns])
+    again = J.reload_window(wh, fact.join(moved, "order_id", "left_anti").select(*fact.columns).union(old.select(*fact.columns)), project)
+    assert again.exceptAll(fact).count() == fact.exceptAll(again).count() == 0
+
+
+def test_bucketed_table_has_one_file_per_bucket(spark):
+    ws = Workspace(spark, label="t_buckets")
+    ws.save_bucketed("t", spark.range(0, 1000, 1, 9).withColumnRenamed("id", "k"), "k", 4)
+    assert len(spark.read.parquet(ws.path("t")).inputFiles()) == 4

@@ -1,6 +1,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from starforge.plans.dimension_sql import RESOLVED_ORDER_IMAGE_CTE
@@ -130,6 +131,27 @@ def test_scd2_stream_restart_skips_applied_extracts(spark, sf001, con001):
     assert_matches(out, con001, sql)
 
 
+def test_scd2_stream_takes_an_extract_in_two_drops_but_no_older_one(spark, sf001):
+    folder, first, second = _landing(spark, sf001, "stg_customers", "raw_id", F.lit(30))
+    day = F.to_date(F.lit("2024-01-01"))
+    first, second = (df.where(F.col("extract_date") == day).where("raw_id <= 60") for df in (first, second))
+    _drop(first, folder, "stg_customers.parquet")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    scd.customers_stream_scd2(spark, folder, root=root)
+    _drop(second, folder, "stg_customers-2.parquet")
+    out = scd.customers_stream_scd2(spark, folder, root=root)
+    assert out.count() == first.union(second).where("customer_id is not null").select("customer_id").distinct().count()
+    _drop(first.withColumn("extract_date", F.to_date(F.lit("2023-12-01"))), folder, "stg_customers-3.parquet")
+    with pytest.raises(Exception, match="arrived after"):
+        scd.customers_stream_scd2(spark, folder, root=root)
+
+
+def test_stream_reads_a_table_of_part_files_in_several_batches(spark, sf001, con001):
+    folder, first, second = _landing(spark, sf001, "stg_orders", "raw_id")
+    first.union(second).repartition(70).write.parquet(f"{folder}/stg_orders.parquet")
+    assert_matches(orders.order_errors_stream(spark, folder), con001, ERRORS_SQL)
+
+
 def test_streams_on_odd_rows(spark, odd, con_odd):
     assert_matches(orders.orders_stream_upsert(spark, odd), con_odd, UPSERT_SQL)
     assert_matches(orders.order_errors_stream(spark, odd), con_odd, ERRORS_SQL)
