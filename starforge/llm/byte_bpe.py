@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from starforge.llm.chunks import ChunkEncoder, text_slices, worker_encoder
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Words merged together; bounds the memory of one replay.
+WORDS = 50_000
 _GONE = 0xFFFFFF  # a symbol merged into its left neighbour, or the gap between two words
 
 
@@ -91,7 +93,9 @@ def replay_encoder(path: str) -> ChunkEncoder:
     def encode(chunks: list[bytes]) -> list[bytes]:
         split = [[piece.encode() for piece in pieces_of(chunk.decode())] for chunk in chunks]
         words = list({piece for pieces in split for piece in pieces})
-        ids = dict(zip(words, replay(words), strict=True))
+        ids = {}
+        for part in (words[i : i + WORDS] for i in range(0, len(words), WORDS)):
+            ids.update(zip(part, replay(part), strict=True))
         return [b"".join([ids[piece] for piece in pieces]) for pieces in split]
 
     return ChunkEncoder(encode)
