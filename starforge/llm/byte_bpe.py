@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections import defaultdict
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,9 @@ from starforge.llm.chunks import ChunkEncoder, text_slices, worker_encoder
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words merged together; bounds the memory of one replay.
-WORDS = 50_000
+WORDS = 20_000
+# Chunks a worker remembers; fewer than usual, as the replay needs memory of its own.
+CHUNKS = 250_000
 _GONE = 0xFFFFFF  # a symbol merged into its left neighbour, or the gap between two words
 
 
@@ -98,15 +101,31 @@ def replay_encoder(path: str) -> ChunkEncoder:
             ids.update(zip(part, replay(part), strict=True))
         return [b"".join([ids[piece] for piece in pieces]) for pieces in split]
 
-    return ChunkEncoder(encode)
+    return ChunkEncoder(encode, memory=CHUNKS)
 
 
-def bpe_encode(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+_TOKENS: dict[str, list[bytes]] = {}
+
+
+def _id_decoder(ranks_file: str) -> Callable[[np.ndarray], bytes]:
+    """Turns ids into the bytes they stand for; a worker reads the vocabulary once."""
+    if ranks_file not in _TOKENS:
+        ranks = load_ranks(ranks_file)
+        _TOKENS[ranks_file] = sorted(ranks, key=ranks.get)
+    token = _TOKENS[ranks_file].__getitem__
+    return lambda ids: b"".join(map(token, ids.tolist()))
+
+
+def bpe_encode(
+    docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "text", decoded: bool = False
+) -> DataFrame:
     """Token ids of every whole text: the key and ``ids``, an array of int.
 
     Ids equal those of encoding each match of the split pattern by the ranks
-    alone.  Null and empty texts have no ids.  Rows with equal or null keys are
-    kept as they are; other columns are ignored.
+    alone.  ``decoded`` adds the bytes decoded from the ids, for a check of the
+    round trip without sending the ids to a second Python worker.  Null and empty
+    texts have no ids and no bytes.  Rows with equal or null keys are kept as they
+    are; other columns are ignored.
     """
 
     def encode(batches):
@@ -115,13 +134,16 @@ def bpe_encode(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str
             for a, b in text_slices(batch.column(1)):
                 ids, at = encoder(batch.column(1).slice(a, b - a))
                 lists = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(ids.view(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), lists], [key, "ids"])
+                columns = {key: batch.column(0).slice(a, b - a), "ids": lists}
+                if decoded:
+                    decode, cuts = _id_decoder(ranks_file), at.tolist()
+                    texts = [decode(ids[i:j]) for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+                    columns["decoded"] = pa.array(texts, pa.binary())
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(encode, f"`{key}` {kind}, ids array<int>")
-
-
-_TOKENS: dict[str, list[bytes]] = {}
+    schema = f"`{key}` {kind}, ids array<int>" + (", decoded binary" if decoded else "")
+    return docs.select(key, text).mapInArrow(encode, schema)
 
 
 def bpe_decode(ids: Column, ranks_file: str) -> Column:
@@ -129,13 +151,7 @@ def bpe_decode(ids: Column, ranks_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        if ranks_file not in _TOKENS:
-            ranks = load_ranks(ranks_file)
-            _TOKENS[ranks_file] = sorted(ranks, key=ranks.get)
-        token = _TOKENS[ranks_file].__getitem__
-        return pa.array(
-            (None if one.values is None else b"".join(map(token, one.values.to_numpy().tolist())) for one in lists),
-            pa.binary(),
-        )
+        to_bytes = _id_decoder(ranks_file)
+        return pa.array((None if one.values is None else to_bytes(one.values.to_numpy()) for one in lists), pa.binary())
 
     return decode(ids)

@@ -85,13 +85,18 @@ class ChunkEncoder:
     ``encode`` turns a list of new chunks into their ids, as bytes of unsigned
     little-endian 32-bit integers.  ``lower`` maps A-Z to a-z first, for
     tokenizers that ignore case.  ``id_bytes`` holds the number of bytes that each
-    id stands for in a byte-level vocabulary.
+    id stands for in a byte-level vocabulary.  ``memory`` is the number of chunks
+    remembered before it starts over.
     """
 
     def __init__(
-        self, encode: Callable[[list[bytes]], list[bytes]], lower: bool = False, id_bytes: np.ndarray | None = None
+        self,
+        encode: Callable[[list[bytes]], list[bytes]],
+        lower: bool = False,
+        id_bytes: np.ndarray | None = None,
+        memory: int = MEMORY,
     ):
-        self.encode, self.lower, self.id_bytes, self.known = encode, lower, id_bytes, {}
+        self.encode, self.lower, self.id_bytes, self.memory, self.known = encode, lower, id_bytes, memory, {}
 
     def __call__(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids begin; ``end_id`` closes each text."""
@@ -102,7 +107,7 @@ class ChunkEncoder:
         chunks = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)])
         chunks = chunks.dictionary_encode()
         which, distinct = chunks.indices.to_numpy(), chunks.dictionary.to_pylist()
-        if len(self.known) > MEMORY:
+        if len(self.known) > self.memory:
             self.known = {}
         if new := [chunk for chunk in distinct if chunk not in self.known]:
             self.known.update(zip(new, self.encode(new), strict=True))

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.byte_bpe import bpe_decode, bpe_encode
+from starforge.llm.byte_bpe import bpe_encode
 from starforge.llm.packing import pack_documents
 from starforge.llm.quality import MEASURES, passes, quality_ledger
 from starforge.llm.secrets import find_secrets
@@ -83,13 +83,12 @@ def section_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number and checksum of each document's ids, and checksum of the text decoded from them."""
-    ranks = _tokenizer("byte_bpe_50k.tiktoken")
-    encoded = bpe_encode(_read(spark, base_dir, "documents"), ranks)
+    encoded = bpe_encode(_read(spark, base_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"), decoded=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(bpe_decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

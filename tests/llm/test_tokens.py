@@ -37,11 +37,11 @@ def reference_bpe():
 
 
 def test_merge_replay_round_trip(spark, reference_bpe):
-    encoded = bpe_encode(documents(spark), RANKS)
+    encoded = bpe_encode(documents(spark), RANKS, decoded=True)
     rows = by_key(encoded.withColumn("back", bpe_decode(F.col("ids"), RANKS)))
     for i, text in enumerate(TEXTS):
         assert rows[i * 3 - 7]["ids"] == reference_bpe.encode_ordinary(text or "")
-        assert bytes(rows[i * 3 - 7]["back"]) == (text or "").encode()
+        assert bytes(rows[i * 3 - 7]["back"]) == bytes(rows[i * 3 - 7]["decoded"]) == (text or "").encode()
 
 
 def test_merge_replay_when_a_merge_makes_an_earlier_pair():
