@@ -1,8 +1,8 @@
 """Predictive jobs: late-shipment scoring and monthly store sales forecasts.
 
 Both run as distributed Spark jobs: the classifier with Spark ML, the
-forecast as grouped aggregates (a least-squares trend per store and scenario
-in closed form, times a seasonal index per calendar month).
+forecast as grouped aggregates (a typical month per store and scenario, times
+the recent level and the calendar-month index of the whole scenario).
 """
 
 from __future__ import annotations
@@ -73,70 +73,64 @@ def late_shipment_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 FORECAST_HORIZON = 6
+# Months that say how high sales run now, against each store's whole past.
+RECENT_MONTHS = 12
+SERIES = ("location_id", "scenario_id")
 
 
 def monthly_store_sales(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """Net sales (regular + markdown) per store, scenario and month; months are
-    numbered consecutively (t) so a trend can be fitted."""
+    """Net sales (regular + markdown) per store, scenario and month."""
     lines = counted_lines(sales.where(F.col("sale_date").isNotNull()), stores).select(
         F.col("store_id").alias("location_id"), "scenario_id", F.trunc("sale_date", "month").alias("month"),
         *line_measures())
-    monthly = lines.groupBy("location_id", "scenario_id", "month").agg(
+    return lines.groupBy(*SERIES, "month").agg(
         F.sum(F.col("sum_regular_sale") + F.col("sum_markdown_sale")).alias("sales"))
-    return monthly.withColumn("t", (F.year("month") * 12 + F.month("month")).cast("double"))
-
-
-def fit_trend_seasonal(monthly: DataFrame) -> DataFrame:
-    """Per (store, scenario): least-squares trend a + b t from sums, and a
-    seasonal index per calendar month (mean of sales / trend)."""
-    keys = ["location_id", "scenario_id"]
-    sums = monthly.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("sales").alias("sy"),
-        F.sum(F.col("t") * F.col("sales")).alias("sty"), F.sum(F.col("t") * F.col("t")).alias("stt"),
-        F.max("month").alias("last_month"))
-    denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(0.0)
-    trend = sums.select(*keys, "last_month", slope.alias("b"),
-                        ((F.col("sy") - slope * F.col("st")) / F.col("n")).alias("a"))
-    fitted = monthly.join(trend, keys).withColumn("fit", F.col("a") + F.col("b") * F.col("t"))
-    seasonal = fitted.where(F.abs(F.col("fit")) > 1e-9).groupBy(*keys, F.month("month").alias("m")).agg(
-        F.avg(F.col("sales") / F.col("fit")).alias("season"))
-    return trend, seasonal
-
-
-def forecast(trend: DataFrame, seasonal: DataFrame, horizon: int) -> DataFrame:
-    keys = ["location_id", "scenario_id"]
-    future = trend.select(*keys, "a", "b", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"),
-                          "last_month")
-    future = future.withColumn("month", F.add_months("last_month", F.col("h")))
-    future = future.withColumn("t", (F.year("month") * 12 + F.month("month")).cast("double"))
-    s = seasonal.select(F.col("location_id").alias("_l"), F.col("scenario_id").alias("_s"), "m", "season")
-    cond = ((F.col("location_id") == F.col("_l")) & (F.col("scenario_id") == F.col("_s"))
-            & (F.month("month") == F.col("m")))
-    out = future.join(s, cond, "left")
-    trend_sales = F.col("a") + F.col("b") * F.col("t")
-    return out.select(
-        *keys, (F.year("month") * 100 + F.month("month")).cast("int").alias("forecast_month"),
-        trend_sales.alias("trend_sales"), F.coalesce("season", F.lit(1.0)).alias("seasonal_index"),
-        (trend_sales * F.coalesce("season", F.lit(1.0))).alias("forecast_sales"))
+
+
+def forecast(monthly: DataFrame, horizon: int) -> DataFrame:
+    """Sales of each store and scenario in the ``horizon`` months after the last month of the data.
+
+    One store's months are few and noisy, so a store gives only its median
+    month.  The level of recent months and the calendar-month index come from
+    all stores of the scenario, as total sales over the total of the stores' own
+    means.  Forecasts are never negative; an index without sales to rest on is 1.
+    """
+    last = monthly.agg(F.max("month")).first()[0]  # one value
+    series = monthly.groupBy(*SERIES).agg(
+        F.avg("sales").alias("mean_sales"), F.greatest(F.median("sales"), F.lit(0.0)).alias("typical_sales"))
+    compared = monthly.join(series, list(SERIES))
+    index = F.when(F.sum("mean_sales") > 0, F.greatest(F.sum("sales") / F.sum("mean_sales"), F.lit(0.0)))
+    recent = compared.where(F.col("month") > F.add_months(F.lit(last).cast("date"), -RECENT_MONTHS))
+    level = recent.groupBy("scenario_id").agg(index.alias("level"))
+    season = compared.groupBy("scenario_id", F.month("month").alias("calendar_month")).agg(index.alias("seasonal_index"))
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon)))
+    future = series.select(*SERIES, "typical_sales", ahead.alias("ahead")).withColumn(
+        "month", F.add_months(F.lit(last).cast("date"), F.col("ahead"))).withColumn("calendar_month", F.month("month"))
+    return future.join(level, "scenario_id", "left").join(season, ["scenario_id", "calendar_month"], "left").select(
+        *SERIES, (F.year("month") * 100 + F.month("month")).alias("forecast_month"), "typical_sales",
+        F.coalesce("level", F.lit(1.0)).alias("level"),
+        F.coalesce("seasonal_index", F.lit(1.0)).alias("seasonal_index"),
+    ).withColumn("forecast_sales", F.col("typical_sales") * F.col("level") * F.col("seasonal_index"))
+
+
+def forecast_errors(monthly: DataFrame, horizon: int) -> DataFrame:
+    """Mean absolute error over the last ``horizon`` months, forecast from the months before them,
+    next to the error of repeating each store's past mean."""
+    cutoff = F.add_months(F.lit(monthly.agg(F.max("month")).first()[0]).cast("date"), -horizon)
+    past = monthly.where(F.col("month") <= cutoff)
+    means = past.groupBy(*SERIES).agg(F.avg("sales").alias("mean_sales"))
+    actual = monthly.where(F.col("month") > cutoff).select(
+        *SERIES, (F.year("month") * 100 + F.month("month")).alias("forecast_month"), "sales")
+    return actual.join(forecast(past, horizon), [*SERIES, "forecast_month"]).join(means, list(SERIES)).agg(
+        F.count(F.lit(1)).alias("n_months"),
+        F.avg(F.abs(F.col("forecast_sales") - F.col("sales"))).alias("forecast_error"),
+        F.avg(F.abs(F.col("mean_sales") - F.col("sales"))).alias("past_mean_error"))
 
 
 def store_sales_forecast(spark: SparkSession, base_dir: str, horizon: int = FORECAST_HORIZON) -> DataFrame:
     """Forecast net monthly sales per store and scenario for the months after
-    the last sale month.  The same model is backtested on the last
-    ``horizon`` months held out, and its mean absolute percentage error is
-    written next to the forecast."""
+    the last sale month, and write the errors of a backtest next to it."""
     tables, ws = Tables(spark, base_dir), Workspace(spark, label="store_sales_forecast")
     monthly = ws.save("monthly_sales", monthly_store_sales(tables.retail_sales, tables.retail_stores))
-    trend, seasonal = fit_trend_seasonal(monthly)
-    result = ws.save("forecast", forecast(trend, seasonal, horizon))
-    cutoff = monthly.agg(F.add_months(F.max("month"), -horizon)).first()[0]  # one scalar
-    train = monthly.where(F.col("month") <= F.lit(cutoff))
-    test = monthly.where(F.col("month") > F.lit(cutoff))
-    bt, bs = fit_trend_seasonal(train)
-    back = forecast(bt, bs, horizon).join(
-        test.select("location_id", "scenario_id", (F.year("month") * 100 + F.month("month")).alias("forecast_month"),
-                    "sales"), ["location_id", "scenario_id", "forecast_month"])
-    ws.save("forecast_backtest", back.where(F.abs("sales") > 0).agg(
-        F.avg(F.abs(F.col("forecast_sales") - F.col("sales")) / F.abs(F.col("sales"))).alias("mape")))
-    return result
+    ws.save("forecast_backtest", forecast_errors(monthly, horizon))
+    return ws.save("forecast", forecast(monthly, horizon))
