@@ -120,10 +120,11 @@ def territory_members(staging: DataFrame, regions: DataFrame, registry: DataFram
 
 
 def load_territories(
-    staging: DataFrame, regions: DataFrame, dim: DataFrame | None = None, registry: DataFrame | None = None
+    staging: DataFrame, regions: DataFrame, dim: DataFrame | None = None, registry: DataFrame | None = None,
+    recorded_mark: int | None = None,
 ) -> DimensionLoad:
     """Territories whose region is in the region dimension; others are dropped."""
-    return scd0_insert(TERRITORIES, dim, territory_members(staging, regions, registry))
+    return scd0_insert(TERRITORIES, dim, territory_members(staging, regions, registry), recorded_mark)
 
 
 def load_products(
@@ -132,10 +133,11 @@ def load_products(
     categories: DataFrame,
     dim: DataFrame | None = None,
     registry: DataFrame | None = None,
+    recorded_mark: int | None = None,
 ) -> DimensionLoad:
     """Products with a resolved supplier and category and stock counts that fit
     a small integer; the stock columns are narrowed to smallint."""
-    return scd0_insert(PRODUCTS, dim, product_members(staging, suppliers, categories, registry))
+    return scd0_insert(PRODUCTS, dim, product_members(staging, suppliers, categories, registry), recorded_mark)
 
 
 def product_members(
@@ -154,17 +156,20 @@ def product_members(
 
 
 def load_employees(
-    staging: DataFrame, dim: DataFrame | None = None, registry: DataFrame | None = None
+    staging: DataFrame, dim: DataFrame | None = None, registry: DataFrame | None = None,
+    recorded_mark: int | None = None,
 ) -> DimensionLoad:
-    """Employees without photos; the manager link is filled after keys exist
-    and is NULL when the manager is not in the dimension."""
-    loaded = load_dimension(EMPLOYEES, staging, dim, registry)
-    return loaded._replace(table=link_managers(loaded.table))
+    """Employees without photos; a new employee's manager link is filled after keys
+    exist and is NULL when the manager is not in the dimension.  Stored employees stay as they are."""
+    loaded = load_dimension(EMPLOYEES, staging, dim, registry, recorded_mark)
+    inserted = link_managers(loaded.inserted, loaded.table)
+    table = inserted if dim is None else dim.select(*inserted.columns).unionByName(inserted)
+    return loaded._replace(table=table, inserted=inserted)
 
 
-def link_managers(employees: DataFrame) -> DataFrame:
-    """Left self-join: keep ``reports_to`` only when it names a dimension member."""
-    managers = employees.select(F.col("employee_id").alias("_m"))
+def link_managers(employees: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """Keep ``reports_to`` only when it names one of ``members`` (by default, of ``employees``)."""
+    managers = (employees if members is None else members).select(F.col("employee_id").alias("_m"))
     cols = employees.columns
     linked = employees.join(managers, F.col("reports_to") == F.col("_m"), "left")
     return linked.select(*[F.when(F.col("_m").isNotNull(), F.col("reports_to")).alias("reports_to")

@@ -9,7 +9,8 @@ from starforge.operators.facts import fact_errors, fact_snapshot_merge, order_li
 from starforge.operators.lineage import lineage_register
 from starforge.plans import scd_jobs
 from starforge.plans.common import LOAD_AS_OF, open_warehouse, resolved_image, save_fact
-from starforge.plans.lineage_jobs import save_registry, staging_frames
+from starforge.plans.lineage_jobs import save_registry
+from starforge.sources.staging import staging_frames
 
 DIMENSIONS = ("dim_region", "dim_territories", "dim_suppliers", "dim_categories", "dim_products",
               "dim_customers", "dim_employees", "dim_shippers")

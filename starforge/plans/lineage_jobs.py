@@ -13,11 +13,7 @@ from starforge.operators.lineage import lineage_link, lineage_register, lineage_
 from starforge.operators.merge import DELETE, INSERT, UPDATE
 from starforge.plans.common import LOAD_AS_OF, WINDOW_END, WINDOW_START, open_warehouse
 from starforge.session import Workspace
-from starforge.sources.staging import STAGING_TABLES, Tables
-
-
-def staging_frames(tables: Tables) -> dict[str, DataFrame]:
-    return {name: getattr(tables, name) for name in STAGING_TABLES}
+from starforge.sources.staging import STAGING_TABLES, Tables, staging_frames
 
 
 def save_registry(ws: Workspace, rows: DataFrame, append: bool = False) -> DataFrame:

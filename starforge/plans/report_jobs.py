@@ -200,10 +200,15 @@ def orders_point_in_time_customer(spark: SparkSession, base_dir: str) -> DataFra
         F.col("order_date").isNotNull() & F.col("customer_id").isNotNull()).select(
         "order_id", "customer_id", "order_date", normalize_key("customer_id").alias("_ck"),
         date_key("order_date").alias("_d"))
-    versions = history.select(normalize_key("customer_id").alias("_vk"), "valid_from",
+    versions = history.select(normalize_key("customer_id").alias("_vk"), F.col("customer_id").alias("_stored_id"),
+                              "valid_from",
                               F.coalesce("valid_to", F.lit(99991231)).alias("_to"), "company_name", "city")
     cond = (F.col("_ck") == F.col("_vk")) & (F.col("_d") >= F.col("valid_from")) & (F.col("_d") <= F.col("_to"))
-    return orders.join(versions, cond, "left").select("order_id", "customer_id", "order_date", "company_name", "city")
+    # Stored ids that match alike: the order's own spelling wins, else the first in order.
+    rank = F.struct(F.col("customer_id") != F.col("_stored_id"), F.col("_stored_id"))
+    return orders.join(versions, cond, "left").groupBy("order_id", "customer_id", "order_date").agg(
+        F.min_by(F.struct("company_name", "city"), rank).alias("_v")).select(
+        "order_id", "customer_id", "order_date", "_v.company_name", "_v.city")
 
 
 def quarantine_replay(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -247,7 +252,8 @@ history AS (""" + CUSTOMERS_SCD2_HISTORY_SQL + """)
 SELECT i.order_id, i.customer_id, i.order_date, h.company_name, h.city
 FROM image i LEFT JOIN history h ON lower(rtrim(i.customer_id)) = lower(rtrim(h.customer_id))
   AND CAST(strftime(i.order_date, '%Y%m%d') AS INTEGER) BETWEEN h.valid_from AND coalesce(h.valid_to, 99991231)
-WHERE i.order_date IS NOT NULL AND i.customer_id IS NOT NULL"""
+WHERE i.order_date IS NOT NULL AND i.customer_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY i.order_id ORDER BY i.customer_id <> h.customer_id, h.customer_id) = 1"""
 
 
 def _first_extract_only(sql: str) -> str:

@@ -87,6 +87,25 @@ def apply_scd2_extracts(ws: Workspace, images, mark: int = 0) -> DataFrame:
     return closed.unionByName(current)
 
 
+def replay_customer_history(ws: Workspace, staging: DataFrame, registry: DataFrame) -> DataFrame:
+    """Type 2 customer history from the staging rows that ``registry`` admitted: rows with one
+    load time are one run, applied as of that time.  Each version names the row it was taken from."""
+    admitted = registry.where("staging_table_name = 'stg_customers'").select(
+        F.col("staging_raw_id").alias("raw_id"), "load_date_time")
+    rows = ws.save("admitted_customers", staging.select("raw_id", "customer_id", *CUSTOMER_ATTRIBUTES).join(
+        admitted, "raw_id"))
+    images = [(run, extract_image(rows, "customer_id", run, "load_date_time").select(
+        "customer_id", *CUSTOMER_ATTRIBUTES, F.col("raw_id").alias("staging_raw_id")))
+        for run in extract_dates(rows, "load_date_time")]
+    if not images:
+        none = rows.select("customer_id", *CUSTOMER_ATTRIBUTES, F.col("raw_id").alias("staging_raw_id"))
+        history = scd.empty_like(none, extra=scd.SCD2_COLUMNS, first=[("customer_sk", T.LongType())])
+    else:
+        history = apply_scd2_extracts(ws, images)
+    return history.select("customer_sk", "customer_id", *CUSTOMER_ATTRIBUTES, "valid_from", "valid_to",
+                          "is_current", "staging_raw_id")
+
+
 def region_scd3_prior(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type 3: each region's current and previous description, one level deep."""
     tables, ws = _open(spark, base_dir, "region_scd3")
@@ -111,10 +130,9 @@ def territories_scd3_dated(spark: SparkSession, base_dir: str) -> DataFrame:
     return state
 
 
-def products_scd4_before_image(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Type 4: upsert products and archive the values each update replaced."""
-    tables, ws = _open(spark, base_dir, "products_scd4")
-    images = _images(tables.stg_products, "product_id", PRODUCT_TRACKED)
+def product_versions(ws: Workspace, staging: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply every product extract; returns the products table and the archive of replaced values."""
+    images = _images(staging, "product_id", PRODUCT_TRACKED)
     state = scd.empty_like(images[0][1])
     history = None
     for day, image in images:
@@ -122,7 +140,13 @@ def products_scd4_before_image(spark: SparkSession, base_dir: str) -> DataFrame:
                                        materialize=lambda df: ws.save("product_changes", df))
         state = ws.save("products", result.table)
         history = ws.append("product_history", result.history)
-    return history
+    return state, history
+
+
+def products_scd4_before_image(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type 4: upsert products and archive the values each update replaced."""
+    tables, ws = _open(spark, base_dir, "products_scd4")
+    return product_versions(ws, tables.stg_products)[1]
 
 
 def employees_scd4_after_image(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.functions.expressions import truncate_strings
+from starforge.functions.expressions import truncate_strings, ts_ntz
 from starforge.plans.common import WINDOW_END, WINDOW_START
-from starforge.session import Workspace
+from starforge.session import Workspace, shared_dir
 from starforge.sources.ranges import in_range, range_rows, range_survivors
-from starforge.sources.staging import Tables
+from starforge.sources.staging import STAGING_TABLES, Tables, staging_frames
+from starforge.store import StoredTables
 
 
 def _report(ws: Workspace, job: str, counts: dict[str, int]) -> DataFrame:
@@ -37,6 +41,49 @@ WHERE order_date BETWEEN TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2024-12-
 """
 
 
+RANGE_DATE_COLUMNS = {"stg_orders": "order_date", "stg_order_details": "loaded_at"}
+
+
+def copy_range(store: StoredTables, sources: dict[str, DataFrame], start: str, end: str) -> DataFrame:
+    """Add each source's rows dated within [start, end] to the stored table of its name.
+    The tables change together, once every copy is written; if one fails, none does.
+    Returns per source the rows copied and left, and the first and last date copied."""
+    reports = []
+    for name, rows in sources.items():
+        date = F.col(RANGE_DATE_COLUMNS.get(name, "extract_date")).cast("timestamp_ntz")
+        within = date.between(ts_ntz(start), ts_ntz(end))
+        store.write(name, rows.where(within))
+        copied = store.added(name).agg(F.count(F.lit(1)).alias("copied_rows"), F.min(date).alias("first_date"),
+                                       F.max(date).alias("last_date"))
+        total = rows.agg(F.count(F.lit(1)).alias("rows"))
+        reports.append(copied.select(F.lit(name).alias("source_table"), "*", F.lit(0).alias("rows")).unionByName(
+            total.withColumn("source_table", F.lit(name)), allowMissingColumns=True))
+    store.finish()
+    return reduce(DataFrame.unionByName, reports).groupBy("source_table").agg(
+        F.sum("copied_rows").alias("copied_rows"), (F.sum("rows") - F.sum("copied_rows")).alias("left_rows"),
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
+
+
+def staging_range_ingest_many(spark: SparkSession, base_dir: str, start: str = "2024-03-01 00:00:00",
+                              end: str = "2024-09-01 00:00:00", root: str | None = None) -> DataFrame:
+    """Copy one date range of all ten staging tables into the tables stored under ``root``
+    (by default a new shared folder), all or nothing."""
+    store = StoredTables(spark, root or f"{shared_dir(spark)}/starforge/range-{uuid.uuid4().hex[:12]}")
+    return copy_range(store, staging_frames(Tables(spark, base_dir)), start, end)
+
+
+def _range_count_sql(table: str) -> str:
+    date = f"CAST({RANGE_DATE_COLUMNS.get(table, 'extract_date')} AS TIMESTAMP)"
+    within = f"{date} BETWEEN TIMESTAMP '2024-03-01 00:00:00' AND TIMESTAMP '2024-09-01 00:00:00'"
+    return (f"SELECT '{table}' AS source_table, count(*) FILTER (WHERE {within}) AS copied_rows, "
+            f"count(*) FILTER (WHERE NOT coalesce({within}, false)) AS left_rows, "
+            f"min({date}) FILTER (WHERE {within}) AS first_date, max({date}) FILTER (WHERE {within}) AS last_date "
+            f"FROM {table}")
+
+
+STAGING_RANGE_INGEST_MANY_SQL = " UNION ALL ".join(_range_count_sql(t) for t in STAGING_TABLES)
+
+
 def staging_range_delete(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delete staged orders dated in the yearly window (rows without a date
     stay): rewrite the table and report the deleted count, observed in the

@@ -29,21 +29,6 @@ def range_ingest(target: DataFrame | None, source: DataFrame, date_col: str, sta
     return rows if target is None else target.unionByName(rows)
 
 
-def range_ingest_many(pairs, date_col: str, start: str, end: str) -> tuple[dict, DataFrame]:
-    """The same date range over several (name, source, target) triples.
-
-    Returns the targets after the copy, keyed by name, and one DataFrame of
-    (name, copied_rows) counted on the cluster for all pairs together.
-    """
-    targets, counts = {}, None
-    for name, source, target in pairs:
-        rows = range_rows(source, date_col, start, end)
-        targets[name] = rows if target is None else target.unionByName(rows)
-        c = rows.agg(F.count(F.lit(1)).alias("copied_rows")).select(F.lit(name).alias("name"), "copied_rows")
-        counts = c if counts is None else counts.unionByName(c)
-    return targets, counts
-
-
 def range_delete(table: DataFrame, date_col: str, start: str, end: str) -> DataFrame:
     """The table after deleting rows dated within [start, end]; undated rows survive."""
     return range_survivors(table, date_col, start, end)

@@ -46,6 +46,11 @@ class Tables:
         return self._cache[name]
 
 
+def staging_frames(tables: Tables) -> dict[str, DataFrame]:
+    """All ten staging tables by name."""
+    return {name: getattr(tables, name) for name in STAGING_TABLES}
+
+
 def _s(n):
     return T.StructField(n, T.StringType())
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from starforge.operators import integrity as I
 from starforge.operators import scd
 from starforge.operators.merge import action_filter, merge_change_feed, merge_classify, unique_source
-from starforge.sources.ranges import range_ingest_many
 
 SCHEMA = "key int, name string"
 
@@ -47,16 +46,6 @@ def test_foreign_keys_and_domain(spark):
     assert sorted((r.raw_id, r.rule, r.detail) for r in dom.collect()) == [(1, "width", "5"), (2, "range", "11")]
 
 
-def test_range_ingest_many(spark):
-    rows = spark.createDataFrame([(1, dt.datetime(2024, 5, 1)), (2, dt.datetime(2023, 5, 1)), (3, None)],
-                                 "id int, d timestamp_ntz")
-    targets, counts = range_ingest_many([("a", rows, None), ("b", rows, rows.limit(1))], "d",
-                                        "2024-01-01 00:00:00", "2024-12-31 00:00:00")
-    assert {r.name: r.copied_rows for r in counts.collect()} == {"a": 1, "b": 1}
-    assert targets["b"].count() == 2
-    assert targets["a"].where(F.col("id") == 1).count() == 1
-
-
 def test_named_type1_and_cumulative_archive(spark):
     target = spark.createDataFrame([(1, 1, "a"), (2, 2, "b")], "sk long, key int, name string")
     source = spark.createDataFrame([(2, "b2"), (3, "c")], SCHEMA)
