@@ -1,31 +1,30 @@
-"""Workbook staging: read directories of .xlsx workbooks into staging tables.
-
-An .xlsx file is not splittable, so decoding scales with the number of files:
-``binaryFile`` lists them and ``mapInPandas`` decodes each one inside a task
-(shared and inline strings, skipped cells, booleans, serial dates).  Each
-sheet yields a header record (row 0, even for an empty sheet) and one record
-per data row.  Routing, validation, conversion and raw-id assignment are then
-ordinary DataFrame operations.
+"""Workbook staging: read .xlsx workbooks into staging tables.
+
+An .xlsx file is not splittable, so decoding scales with the number of files: each one is
+decoded inside a task (shared and inline strings, skipped cells, booleans).  Each sheet yields
+a header record (row 0, even for an empty sheet) and one record per data row.  Checks,
+conversion by column type and raw ids are then ordinary DataFrame operations.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.operators.keys import assign_surrogate_keys
 
 CELLS_SCHEMA = "file string, sheet string, row_number int, cells array<string>"
+ROWS_PER_BATCH = 10_000
 
 # Sheet names (trimmed, case-sensitive) and the staging table each one loads;
 # 'Region' and 'Regions' both load the regions table.
@@ -42,16 +41,15 @@ SHEET_TABLES = {
     "Suppliers": "stg_suppliers",
     "Territories": "stg_territories",
 }
-# Columns a sheet must carry to be loaded.
-REQUIRED_COLUMNS = {"stg_regions": ("region_id",)}
 # Declared widths that staging cuts strings to.
 STRING_WIDTHS = {"photo_path": 200}
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
-_EXCEL_EPOCH = dt.datetime(1899, 12, 30)
-# Built-in number formats that display dates or times.
-_DATE_FORMAT_IDS = set(range(14, 23)) | set(range(45, 48))
+# What decoding raises on a file that is cut off, damaged or lacks a part.
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_LAST_SERIAL_DAY = 2958465  # 9999-12-31
 
 
 def _col_index(ref: str) -> int:
@@ -67,28 +65,6 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
 
 
-def _date_styles(z: zipfile.ZipFile) -> set[int]:
-    if "xl/styles.xml" not in z.namelist():
-        return set()
-    root = ElementTree.fromstring(z.read("xl/styles.xml"))
-    custom = {}
-    for fmt in root.iterfind("m:numFmts/m:numFmt", _NS):
-        code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", fmt.get("formatCode", "")).lower()
-        custom[int(fmt.get("numFmtId"))] = any(c in code for c in ("y", "d", "h", "s")) or "mm" in code
-    out = set()
-    for i, xf in enumerate(root.iterfind("m:cellXfs/m:xf", _NS)):
-        fid = int(xf.get("numFmtId", "0"))
-        if fid in _DATE_FORMAT_IDS or custom.get(fid, False):
-            out.add(i)
-    return out
-
-
-def serial_to_text(value: str) -> str:
-    """Excel serial day number -> 'yyyy-mm-dd hh:mm:ss[.ffffff]' (to the microsecond)."""
-    stamp = _EXCEL_EPOCH + dt.timedelta(microseconds=round(float(value) * 86400 * 1_000_000))
-    return stamp.isoformat(sep=" ")
-
-
 def _number_text(text: str) -> str:
     """Excel stores numbers as doubles: write integral values without a
     fraction ('2.0' -> '2') so they convert to integer columns."""
@@ -103,13 +79,12 @@ def _number_text(text: str) -> str:
 
 def decode_xlsx(content: bytes) -> Iterator[tuple[str, int, list]]:
     """Yield (sheet, row_number, cells) for every sheet: the header as row 0
-    (empty for an empty sheet), then data rows numbered from 1."""
+    (empty for an empty sheet), then data rows by their distance from it.  Dates stay serial day numbers."""
     z = zipfile.ZipFile(io.BytesIO(content))
     names = set(z.namelist())
     shared = []
     if "xl/sharedStrings.xml" in names:
         shared = [_text(si) for si in ElementTree.fromstring(z.read("xl/sharedStrings.xml")).iterfind("m:si", _NS)]
-    dates = _date_styles(z)
     rels = {}
     if "xl/_rels/workbook.xml.rels" in names:
         for rel in ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels")):
@@ -117,148 +92,175 @@ def decode_xlsx(content: bytes) -> Iterator[tuple[str, int, list]]:
             rels[rel.get("Id")] = target if target.startswith("xl/") else f"xl/{target}"
     book = ElementTree.fromstring(z.read("xl/workbook.xml"))
     for sheet in book.iterfind("m:sheets/m:sheet", _NS):
-        part = rels.get(sheet.get(_REL))
         rows = []
-        if part in names:
-            for row in ElementTree.fromstring(z.read(part)).iterfind("m:sheetData/m:row", _NS):
-                values = {}
-                for i, c in enumerate(row.iterfind("m:c", _NS)):
-                    idx = _col_index(c.get("r")) if c.get("r") else i
-                    kind, v = c.get("t"), c.find("m:v", _NS)
-                    if kind == "inlineStr":
-                        values[idx] = _text(c)
-                    elif v is None or v.text is None:
-                        continue
-                    elif kind == "s":
-                        values[idx] = shared[int(v.text)]
-                    elif kind == "b":
-                        values[idx] = "true" if v.text.strip() == "1" else "false"
-                    elif kind in ("str", "e"):
-                        values[idx] = v.text
-                    elif c.get("s") is not None and int(c.get("s")) in dates:
-                        values[idx] = serial_to_text(v.text)
-                    else:
-                        values[idx] = _number_text(v.text)
-                width = max(values) + 1 if values else 0
-                rows.append([values.get(i) for i in range(width)])
-        yield sheet.get("name"), 0, rows[0] if rows else []
-        for n, cells in enumerate(rows[1:], start=1):
-            yield sheet.get("name"), n, cells
+        for row in ElementTree.fromstring(z.read(rels[sheet.get(_REL)])).iterfind("m:sheetData/m:row", _NS):
+            values = {}
+            for i, c in enumerate(row.iterfind("m:c", _NS)):
+                idx = _col_index(c.get("r")) if c.get("r") else i
+                kind, v = c.get("t"), c.find("m:v", _NS)
+                if kind == "inlineStr":
+                    values[idx] = _text(c)
+                elif v is None or v.text is None:
+                    continue
+                elif kind == "s":
+                    values[idx] = shared[int(v.text)]
+                elif kind == "b":
+                    values[idx] = "true" if v.text.strip() == "1" else "false"
+                elif kind in ("str", "e"):
+                    values[idx] = v.text
+                else:
+                    values[idx] = _number_text(v.text)
+            width = max(values) + 1 if values else 0
+            position = int(row.get("r") or (rows[-1][0] + 1 if rows else 1))
+            rows.append((position, [values.get(i) for i in range(width)]))
+        yield sheet.get("name"), 0, rows[0][1] if rows else []
+        for position, cells in rows[1:]:
+            yield sheet.get("name"), position - rows[0][0], cells
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        out = [(path, sheet, n, cells)
-               for path, content in zip(pdf["path"], pdf["content"])
-               for sheet, n, cells in decode_xlsx(bytes(content))]
-        yield pd.DataFrame(out, columns=["file", "sheet", "row_number", "cells"])
+        for path, content in zip(pdf["path"], pdf["content"]):
+            try:
+                rows = [(path, *row) for row in decode_xlsx(bytes(content or b""))]
+            except _UNREADABLE:
+                rows = [(path, None, 0, None)]
+            for start in range(0, len(rows), ROWS_PER_BATCH):
+                yield pd.DataFrame(rows[start:start + ROWS_PER_BATCH], columns=["file", "sheet", "row_number", "cells"])
+
+
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """Cells of every sheet of the workbooks in ``files`` (path, content); a file that
+    can't be decoded as a whole gives one row without a sheet."""
+    return files.select("path", "content").mapInPandas(_decode_batches, CELLS_SCHEMA)
 
 
 def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
     """Cells of every sheet of every workbook under ``folder`` (recursively)."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
-    return files.mapInPandas(_decode_batches, CELLS_SCHEMA)
+    return decode_workbooks(spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+                            .option("recursiveFileLookup", "true").load(folder))
 
 
-def column_name(header) -> F.Column:
-    """Workbook header -> staging column: 'CustomerID' -> 'customer_id'."""
-    return F.lower(F.regexp_replace(F.trim(header), "([a-z0-9])([A-Z])", "$1_$2"))
+def _lookup(values: dict) -> Column:
+    """A literal map of a fixed, short dictionary."""
+    return F.create_map(*[v if isinstance(v, Column) else F.lit(v) for item in values.items() for v in item])
 
 
-class Routed(NamedTuple):
-    rows: DataFrame
-    rejects: DataFrame
+def _plain(name) -> Column:
+    """A header or column name without case and underscores: 'CustomerID' matches 'customer_id'."""
+    return F.lower(F.replace(name, F.lit("_"), F.lit("")))
+
 
+def _filled_width(cells: str) -> Column:
+    """Position of the last filled cell, 0 if there is none."""
+    ends = F.transform(cells, lambda c, i: F.when(F.trim(c) != "", i + 1).otherwise(0))
+    return F.coalesce(F.array_max(ends), F.lit(0))
 
-def route_sheets(cells: DataFrame, routes: dict[str, str] = SHEET_TABLES) -> Routed:
-    """Attach each sheet's staging table by its trimmed name; sheets with no
-    route are returned as rejects ('unknown sheet')."""
-    spark = cells.sparkSession
-    table = spark.createDataFrame(list(routes.items()), "sheet_name string, table_name string")
-    named = cells.withColumn("_name", F.trim("sheet"))
-    # The route table is a fixed list of sheet names: broadcasting it is bounded.
-    rows = named.join(F.broadcast(table), F.col("_name") == F.col("sheet_name")).drop("_name", "sheet_name")
-    rejects = named.where(F.col("row_number") == 0).join(
-        F.broadcast(table), F.col("_name") == F.col("sheet_name"), "left_anti").select(
-        "file", "sheet", F.lit(None).cast("string").alias("table_name"), F.lit("unknown sheet").alias("reason"))
-    return Routed(rows, rejects)
-
-
-def validate_sheets(routed: DataFrame, schemas: dict[str, T.StructType],
-                    required: dict[str, tuple] = REQUIRED_COLUMNS) -> Routed:
-    """Reject sheets that are empty, have a blank header, lack a required
-    column or carry a column the staging table does not have.  Returns the
-    rows of the accepted sheets with a ``columns`` array of staging names."""
-    spark = routed.sparkSession
-    allowed = spark.createDataFrame(
-        [(t, list(s.fieldNames()), list(required.get(t, ()))) for t, s in schemas.items()],
-        "table_name string, allowed array<string>, required array<string>")
-    headers = routed.where(F.col("row_number") == 0).select(
-        "file", "sheet", "table_name", F.transform("cells", column_name).alias("columns"),
-        F.exists("cells", lambda h: h.isNull() | (F.trim(h) == "")).alias("blank_header"))
-    sizes = routed.where(F.col("row_number") > 0).groupBy("file", "sheet").agg(F.count(F.lit(1)).alias("n"))
-    sheets = headers.join(sizes, ["file", "sheet"], "left").join(F.broadcast(allowed), "table_name")
+
+def check_sheets(cells: DataFrame, schemas: dict[str, T.StructType]) -> DataFrame:
+    """One row per sheet: its staging table, the staging column of each header, the rows with
+    data, and the first reason why it can't load (NULL if it can)."""
+    columns = _lookup({t: _lookup({f.replace("_", ""): f for f in s.fieldNames()}) for t, s in schemas.items()})
+    headers = cells.where("row_number = 0").select(
+        "file", "sheet", _lookup(SHEET_TABLES)[F.trim("sheet")].alias("table_name"),
+        F.slice("cells", F.lit(1), _filled_width("cells")).alias("header"))
+    named = headers.withColumn("names", F.transform("header", _plain)).withColumn(
+        "columns", F.transform("names", lambda h: columns[F.col("table_name")][h]))
+    sizes = cells.where("row_number > 0").withColumn("width", _filled_width("cells")).groupBy("file", "sheet").agg(
+        F.count(F.when(F.col("width") > 0, 1)).alias("data_rows"), F.max("width").alias("widest"))
+    sheets = named.join(sizes, ["file", "sheet"], "left").withColumn("data_rows", F.coalesce("data_rows", F.lit(0)))
+    has_region = F.coalesce(F.array_contains("columns", "region_id"), F.lit(False))
     reason = (
-        F.when(F.coalesce(F.col("n"), F.lit(0)) == 0, "empty sheet")
-        .when(F.col("blank_header"), "blank header")
-        .when(F.size(F.array_except("required", "columns")) > 0, "missing required column")
-        .when(F.size(F.array_except("columns", "allowed")) > 0, "unknown column")
+        F.when(F.col("sheet").isNull(), "unreadable")
+        .when(F.col("table_name").isNull(), "unknown sheet")
+        .when(F.col("data_rows") == 0, "empty")
+        .when(F.exists("header", lambda h: F.coalesce(F.trim(h), F.lit("")) == ""), "blank header")
+        .when(F.size(F.array_distinct("names")) < F.size("names"), "repeated header")
+        .when((F.col("table_name") == "stg_regions") & ~has_region, "missing RegionID")
+        .when(F.exists("columns", lambda c: c.isNull()), "unknown column")
+        .when(F.col("widest") > F.size("header"), "long row")
     )
-    checked = sheets.select("file", "sheet", "table_name", "columns", reason.alias("reason"))
-    rejects = checked.where(F.col("reason").isNotNull()).select("file", "sheet", "table_name", "reason")
-    good = checked.where(F.col("reason").isNull()).select("file", "sheet", "columns")
-    rows = routed.where(F.col("row_number") > 0).join(good, ["file", "sheet"])
-    return Routed(rows, rejects)
+    return sheets.select("file", "sheet", "table_name", "columns", "data_rows", reason.alias("reason"))
+
+
+def loadable_rows(cells: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Data rows of the sheets without a reason against them, with table and column names."""
+    good = sheets.where("reason IS NULL").select("file", "sheet", "table_name", "columns")
+    return cells.where("row_number > 0").join(good, ["file", "sheet"]).where(_filled_width("cells") > 0)
+
+
+def text_in_number_cells(rows: DataFrame, schemas: dict[str, T.StructType]) -> DataFrame:
+    """Cells of number and date columns that hold text other than a number, with their place."""
+    numeric = [f"{t}.{f.name}" for t, s in schemas.items() for f in s.fields
+               if isinstance(f.dataType, (T.NumericType, T.DateType, T.TimestampNTZType))]
+    placed = rows.select("file", "sheet", "row_number", "table_name", "cells",
+                         F.posexplode("columns").alias("position", "column_name"))
+    value = F.get("cells", F.col("position"))
+    return placed.where(F.concat_ws(".", "table_name", "column_name").isin(numeric)).where(
+        (F.trim(value) != "") & ~value.rlike(_NUMBER)).select(
+        "file", "sheet", (F.col("row_number") + 1).alias("sheet_row"), (F.col("position") + 1).alias("sheet_column"),
+        "column_name", value.alias("value"))
+
+
+def _convert(raw: Column, kind: T.DataType) -> Column:
+    """A cell's text as a column type (NULL if it doesn't fit); numbers in date columns are serial days."""
+    if not isinstance(kind, (T.DateType, T.TimestampNTZType)):
+        return raw.try_cast(kind)
+    days = F.when(raw.rlike(_NUMBER), raw.try_cast("double"))
+    seconds = F.when(days.between(0, _LAST_SERIAL_DAY), F.round(days * 86400, 6)).cast("decimal(18,6)")
+    stamp = F.lit("1899-12-30").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.when(raw.rlike(_NUMBER), stamp.cast(kind)).otherwise(raw.try_cast(kind))
 
 
 def sheet_rows(valid: DataFrame, table: str, schema: T.StructType, widths: dict[str, int] = STRING_WIDTHS,
                file_col: str = "src_file") -> DataFrame:
-    """Rows of one staging table, converted by column name to its types
-    (missing columns NULL, blank cells NULL), strings cut to declared widths,
-    with the workbook's file name and sheet position kept for ordering."""
+    """Rows of one staging table, converted by column name to its types (missing columns and
+    blank cells NULL), strings cut to declared widths, with the workbook's file name and sheet
+    position kept for ordering.  ``misfits`` lists the cells that hold a value but didn't convert."""
     rows = valid.where(F.col("table_name") == table).select(
         "file", "sheet", "row_number", F.map_from_arrays(
-            F.slice("columns", 1, F.size("cells")), F.col("cells")).alias("_m"))
-    cols = []
+            "columns", F.transform("columns", lambda c, i: F.get("cells", i))).alias("_m"))
+    cols, misfits = [], []
     for f in schema.fields:
         raw = F.when(F.col("_m")[f.name] != "", F.col("_m")[f.name])
-        value = raw.try_cast(f.dataType)
+        value = _convert(raw, f.dataType)
+        misfits.append(F.when(raw.isNotNull() & value.isNull(), F.struct(
+            F.lit(f.name).alias("column_name"), raw.alias("value"))))
         if f.name in widths and isinstance(f.dataType, T.StringType):
             value = F.substring(value, 1, widths[f.name])
         cols.append(value.alias(f.name))
     return rows.select(*cols, F.regexp_extract("file", r"([^/]+)$", 1).alias(file_col), "file", "sheet",
-                       "row_number")
+                       "row_number", F.array_compact(F.array(*misfits)).alias("misfits"))
 
 
 def staging_append(rows: DataFrame, start_after: int) -> DataFrame:
     """Give appended rows raw ids after ``start_after`` in (file, sheet, row) order."""
-    keyed = assign_surrogate_keys(rows, "raw_id", ["file", "sheet", "row_number"], start_after=start_after)
-    return keyed.drop("file", "sheet", "row_number")
+    return assign_surrogate_keys(rows, "raw_id", ["file", "sheet", "row_number"], start_after=start_after)
 
 
 class WorkbookLoad(NamedTuple):
-    tables: dict
+    """Rows to append per staging table, the sheets that can't load, and the cells left out of loaded rows."""
+
+    tables: dict[str, DataFrame]
     rejects: DataFrame
+    misfits: DataFrame | None
 
 
-def load_workbooks(
-    cells: DataFrame,
-    schemas: dict[str, T.StructType],
-    marks: dict[str, int] | None = None,
-    loaded_at: str | None = None,
-) -> WorkbookLoad:
-    """Route, validate and convert decoded workbook cells into rows to append
-    to each staging table (``schemas`` maps table name to its columns, without
-    raw id or file name), numbered after each table's raw-id mark.
+def load_workbooks(cells: DataFrame, schemas: dict[str, T.StructType], marks: dict[str, int] | None = None,
+                   only: list[str] | None = None) -> WorkbookLoad:
+    """Check the sheets of decoded workbooks and convert those that can load into rows to
+    append to each staging table (``schemas`` maps table name to its columns, without
+    raw id or file name), numbered after each table's raw-id mark.  ``only`` names the tables to convert (default: all).
 
     Pass ``cells`` already written out: every table reads them again."""
-    routed = route_sheets(cells)
-    checked = validate_sheets(routed.rows, schemas)
-    tables = {}
-    for table, schema in schemas.items():
-        rows = sheet_rows(checked.rows, table, schema)
-        if loaded_at is not None:
-            rows = rows.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp_ntz"))
-        tables[table] = staging_append(rows, (marks or {}).get(table, 0))
-    return WorkbookLoad(tables, routed.rejects.unionByName(checked.rejects))
+    sheets = check_sheets(cells, schemas)
+    rows = loadable_rows(cells, sheets)
+    tables, misfits = {}, None
+    for table in schemas if only is None else only:
+        keyed = staging_append(sheet_rows(rows, table, schemas[table]), (marks or {}).get(table, 0))
+        left_out = keyed.select(F.lit(table).alias("table_name"), "raw_id", "file", "sheet", "row_number",
+                                F.inline("misfits"))
+        misfits = left_out if misfits is None else misfits.unionByName(left_out)
+        tables[table] = keyed.drop("file", "sheet", "row_number", "misfits")
+    rejects = sheets.where("reason IS NOT NULL").select("file", "sheet", "table_name", "reason")
+    return WorkbookLoad(tables, rejects, misfits)
