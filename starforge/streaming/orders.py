@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starforge.operators.facts import OrderDimensions, order_error_reason, resolve_order_keys, resolved
 from starforge.operators.images import latest_by_key
@@ -13,69 +12,6 @@ from starforge.streaming.sources import run_to_completion, table_stream
 
 STREAM_FACT_COLUMNS = ("order_id", "customer_id", "employee_id", "ship_via", "territory_id", "order_date",
                        "shipped_date", "freight", "ship_city")
-# Deltas are folded into a new base every this many micro-batches.
-COMPACT_EVERY = 10
-
-
-class UpsertTable:
-    """An upserted table kept as a base plus per-batch deltas (merge on read).
-
-    Each micro-batch writes only its own rows, to its own folder, so a batch
-    costs what the batch holds, and a replayed batch overwrites its folder
-    instead of adding duplicates.  Reading takes, per key, the row with the
-    highest ``order_col`` over the base and the deltas newer than it.  Every
-    ``compact_every`` batches the deltas are folded into a new base version
-    that records the last batch it contains; nothing is deleted.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema, key: str = "order_id", order_col: str = "raw_id",
-                 compact_every: int = COMPACT_EVERY):
-        self.spark, self.root, self.schema = spark, root, schema
-        self.key, self.order_col, self.compact_every = key, order_col, compact_every
-
-    def _with_batch(self):
-        return T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
-
-    def _bases(self) -> list[tuple]:
-        log = self.spark.read.schema("version int, last_batch long").parquet(f"{self.root}/bases")
-        return [tuple(r) for r in log.orderBy(F.desc("version")).limit(1).collect()]
-
-    def read(self) -> DataFrame:
-        last = self._bases()
-        deltas = self.spark.read.schema(self._with_batch()).parquet(f"{self.root}/deltas")
-        if not last:
-            return latest_by_key(deltas.drop("batch_id"), self.key, self.order_col)
-        version, last_batch = last[0]
-        base = self.spark.read.schema(self.schema).parquet(f"{self.root}/base/v{version}")
-        newer = latest_by_key(deltas.where(F.col("batch_id") > last_batch).drop("batch_id"), self.key,
-                              self.order_col)
-        # The base already holds one row per key: only keys the newer deltas
-        # touch are contested.  The joins below build on that small key set,
-        # so the base itself is never shuffled.
-        touched = newer.select(self.key)
-        contested = latest_by_key(base.join(touched, self.key, "left_semi").unionByName(newer), self.key,
-                                  self.order_col)
-        return base.join(touched, self.key, "left_anti").unionByName(contested)
-
-    def add_batch(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.root}/deltas/batch_id={batch_id}")
-        if (batch_id + 1) % self.compact_every == 0:
-            self.compact(batch_id)
-
-    def compact(self, batch_id: int) -> None:
-        last = self._bases()
-        version = (last[0][0] + 1) if last else 1
-        self.read().write.mode("overwrite").parquet(f"{self.root}/base/v{version}")
-        self.spark.createDataFrame([(version, batch_id)], "version int, last_batch long").write.mode(
-            "append").parquet(f"{self.root}/bases")
-
-    def create(self) -> None:
-        """Create the folders on a first run; keep them on a restart."""
-        empty = self.spark.createDataFrame([], self._with_batch())
-        empty.write.mode("append").partitionBy("batch_id").parquet(f"{self.root}/deltas")
-        self.spark.createDataFrame([], "version int, last_batch long").write.mode("append").parquet(
-            f"{self.root}/bases")
 
 
 def resolving_rows(batch: DataFrame, dims: OrderDimensions) -> DataFrame:
@@ -85,29 +21,22 @@ def resolving_rows(batch: DataFrame, dims: OrderDimensions) -> DataFrame:
     return latest_by_key(rows, "order_id")
 
 
-def orders_stream_upsert(spark: SparkSession, base_dir: str, root: str | None = None,
-                         compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """Maintain the order fact from staged orders read as a stream: each
-    resolving row replaces its order's stored row when it is newer.  Passing
-    the ``root`` of an earlier run resumes it from its checkpoint."""
+def orders_stream_upsert(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Maintain the order fact from staged orders read as a stream: of an order's
+    resolving rows, the newest one counts.  Each micro-batch writes its rows to its own
+    folder, which a replay overwrites.  Passing the ``root`` of an earlier run resumes it from its checkpoint."""
     wh = open_warehouse(spark, base_dir, "orders_stream_upsert")
     dims = wh.order_dimensions()
     root = root or wh.ws.root
-    table = UpsertTable(spark, f"{root}/fact_orders_stream", _fact_schema(wh), compact_every=compact_every)
-    table.create()
-    stream = table_stream(spark, base_dir, "stg_orders")
-    run_to_completion(stream.writeStream.foreachBatch(lambda b, i: table.add_batch(resolving_rows(b, dims), i)),
-                      f"{root}/_checkpoint_upsert")
-    return table.read().select(*STREAM_FACT_COLUMNS)
+    versions = f"{root}/fact_orders_stream"
 
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        resolving_rows(batch, dims).write.mode("overwrite").parquet(f"{versions}/batch_id={batch_id}")
 
-def _fact_schema(wh):
-    stg = wh.tables.stg_orders
-    fields = [T.StructField("raw_id", T.LongType())]
-    for c in STREAM_FACT_COLUMNS:
-        dtype = T.DecimalType(18, 2) if c == "freight" else stg.schema[c].dataType
-        fields.append(T.StructField(c, dtype, True))
-    return T.StructType(fields)
+    stream = table_stream(spark, base_dir, "stg_orders")
+    run_to_completion(stream.writeStream.foreachBatch(add_batch), f"{root}/_checkpoint_upsert")
+    rows = spark.read.schema(resolving_rows(wh.tables.stg_orders, dims).schema).parquet(versions)
+    return latest_by_key(rows, "order_id").select(*STREAM_FACT_COLUMNS)
 
 
 def quarantine_batch(batch: DataFrame, batch_id: int, dims: OrderDimensions, table_path: str) -> None:

@@ -158,15 +158,14 @@ def test_streams_on_odd_rows(spark, odd, con_odd):
     assert_matches(aggregates.order_lines_stream_daily_revenue(spark, odd), con_odd, DAILY_SQL)
 
 
-def test_upsert_table_compacts_without_changing_results(spark, sf001, con001):
+def test_upsert_continues_after_a_restart(spark, sf001, con001):
     folder, first, second = _landing(spark, sf001, "stg_orders", "raw_id")
     _drop(first, folder, "stg_orders.parquet")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    orders.orders_stream_upsert(spark, folder, root=root, compact_every=1)
+    orders.orders_stream_upsert(spark, folder, root=root)
     _drop(second, folder, "stg_orders-2.parquet")
-    out = orders.orders_stream_upsert(spark, folder, root=root, compact_every=1)
-    assert_matches(out, con001, UPSERT_SQL)
-    assert os.path.isdir(f"{root}/fact_orders_stream/base/v2")
+    assert_matches(orders.orders_stream_upsert(spark, folder, root=root), con001, UPSERT_SQL)
+    assert_matches(orders.orders_stream_upsert(spark, folder, root=root), con001, UPSERT_SQL)
 
 
 def test_more_streams_on_odd_rows(spark, odd, con_odd):
