@@ -32,9 +32,6 @@ class KeyLookup:
     normalize: Callable[[Column], Column] | None = None
 
 
-NULL_KEY_SPREAD = 64  # shuffle partitions that rows with a NULL lookup key are spread over
-
-
 def key_lookup(rows: DataFrame, lookups: Sequence[KeyLookup], spread_by: str | None = None) -> DataFrame:
     """Left-join each lookup in turn, adding one surrogate-key column per lookup.
 
@@ -44,6 +41,7 @@ def key_lookup(rows: DataFrame, lookups: Sequence[KeyLookup], spread_by: str | N
     side carries salt 0 and NULL never matches, so results are unchanged.
     """
     out = rows
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for i, lk in enumerate(lookups):
         jk, salt = f"_lk{i}", f"_ls{i}"
         if lk.normalize is None:
@@ -63,7 +61,7 @@ def key_lookup(rows: DataFrame, lookups: Sequence[KeyLookup], spread_by: str | N
             # Derived from the data (0 for every dimension row) rather than a
             # literal, so the optimizer keeps it as a join key and hashes on it.
             side = side.withColumn(salt, F.col(jk).isNull().cast("long"))
-            spread = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(NULL_KEY_SPREAD)) + 1
+            spread = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(partitions)) + 1
             out = out.withColumn(f"{salt}_p", F.when(F.col(lk.column).isNull(), spread).otherwise(F.lit(0).cast("long")))
             cond = cond & (F.col(f"{salt}_p") == F.col(salt))
         out = out.join(side, cond, "left").drop(jk, salt, f"{salt}_p")

@@ -8,7 +8,6 @@ from pyspark.sql.window import Window
 
 from starforge.functions.expressions import fiscal_month, fiscal_year, month_name
 from starforge.operators import retail as R
-from starforge.operators.keys import assign_surrogate_keys
 from starforge.session import Workspace
 from starforge.sources.staging import Tables
 
@@ -51,8 +50,9 @@ def retail_fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     dims = (ws.save("dim_store", R.dim_store(stores, districts)), ws.save("dim_item", R.dim_item(sales)),
             ws.save("dim_time", R.dim_time(sales)), districts)
     grain = ["location_id", "item_id", "reporting_period_id", "district_id", "scenario_id"]
-    keyed = assign_surrogate_keys(R.fact_sales(sales, stores), "sales_sk", grain)
-    fact = ws.save("fact_sales", R.attach_keys(keyed, *dims))
+    # Nothing refers to a fact row by number, so its key need only be unique, not consecutive.
+    fact = R.attach_keys(R.fact_sales(sales, stores), *dims).withColumn("sales_sk", F.monotonically_increasing_id() + 1)
+    fact = ws.save("fact_sales", fact)
     return fact.select(*grain, *R.MEASURES)
 
 
@@ -67,7 +67,7 @@ def sales_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _with_item(t: Tables, cells: DataFrame) -> DataFrame:
-    items = R.dim_item(t.retail_sales).select(F.col("item_id").alias("_i"), "segment", "category")
+    items = R.item_members(t.retail_sales).select(F.col("item_id").alias("_i"), "segment", "category")
     return cells.join(items, F.col("item_id") == F.col("_i"), "left").drop("_i")
 
 
@@ -107,7 +107,7 @@ def sales_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
     by_store = R.report(cells, ["location_id", "scenario_id"])
     with_district = by_store.join(stores.select("location_id", "district_id"), "location_id")
     rep = R.report(with_district, ["district_id", "scenario_id"])
-    districts = R.dim_district(stores).select(F.col("district_id").alias("_d"), "district_name", "district_manager")
+    districts = R.district_members(stores).select(F.col("district_id").alias("_d"), "district_name", "district_manager")
     return rep.join(districts, F.col("district_id") == F.col("_d"), "left").select(
         "district_id", "scenario_id", "district_name", "district_manager", *R.MEASURES)
 

@@ -23,12 +23,13 @@ def _report(ws: Workspace, job: str, counts: dict[str, int]) -> DataFrame:
     return ws.save(f"{job}_report", row)
 
 
-def staging_range_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Copy staged orders dated in the yearly window into an empty target and
+def staging_range_ingest(spark: SparkSession, base_dir: str, start: str = WINDOW_START,
+                         end: str = WINDOW_END) -> DataFrame:
+    """Copy staged orders dated from ``start`` to ``end`` into an empty target and
     report the number copied (counted while the rows are written)."""
     tables, ws = Tables(spark, base_dir), Workspace(spark, label="range_ingest")
     seen = Observation("range_ingest")
-    copied = range_rows(tables.stg_orders, "order_date", WINDOW_START, WINDOW_END).observe(
+    copied = range_rows(tables.stg_orders, "order_date", start, end).observe(
         seen, F.count(F.lit(1)).alias("copied_rows"))
     target = ws.append("orders_target", copied)
     _report(ws, "range_ingest", seen.get)
@@ -84,16 +85,17 @@ def _range_count_sql(table: str) -> str:
 STAGING_RANGE_INGEST_MANY_SQL = " UNION ALL ".join(_range_count_sql(t) for t in STAGING_TABLES)
 
 
-def staging_range_delete(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Delete staged orders dated in the yearly window (rows without a date
+def staging_range_delete(spark: SparkSession, base_dir: str, start: str = WINDOW_START,
+                         end: str = WINDOW_END) -> DataFrame:
+    """Delete staged orders dated from ``start`` to ``end`` (rows without a date
     stay): rewrite the table and report the deleted count, observed in the
     same pass that writes the survivors."""
     tables, ws = Tables(spark, base_dir), Workspace(spark, label="range_delete")
     seen = Observation("range_delete")
     stg = tables.stg_orders.observe(
         seen, F.count(F.lit(1)).alias("input_rows"),
-        F.count(F.when(in_range("order_date", WINDOW_START, WINDOW_END), 1)).alias("deleted_rows"))
-    kept = ws.save("stg_orders", range_survivors(stg, "order_date", WINDOW_START, WINDOW_END))
+        F.count(F.when(in_range("order_date", start, end), 1)).alias("deleted_rows"))
+    kept = ws.save("stg_orders", range_survivors(stg, "order_date", start, end))
     _report(ws, "range_delete", seen.get)
     return kept.select("raw_id", "order_id", "order_date", "customer_id", "freight", "loaded_at")
 

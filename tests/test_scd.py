@@ -1,10 +1,11 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators import scd
 from starforge.plans import scd_jobs as J
-from tests.oracle import assert_matches
+from tests.oracle import assert_matches, norm, rows_of_spark
 
 SCHEMA = "key int, name string, code string"
 TARGET_ROWS = [(1, "a", "x"), (2, "b", "y"), (3, "c", "z")]
@@ -120,20 +121,75 @@ def test_scd2_history(spark, sf001, con001):
     assert df.where("is_current").groupBy("customer_id").count().where("count > 1").count() == 0
 
 
-def test_other_scd_jobs_run(spark, sf001):
-    cats = J.categories_scd1_sync(spark, sf001)
-    assert cats.select("category_sk").distinct().count() == cats.count()
-    ship = J.shippers_scd1_upsert(spark, sf001)
-    assert ship.where("phone = ''").count() <= ship.count()
-    assert J.region_scd3_prior(spark, sf001).count() > 0
-    terr = J.territories_scd3_dated(spark, sf001)
-    assert terr.where("(territory_description_prev1_valid_to IS NULL) <> (territory_code_prev1_valid_to IS NULL)"
-                      ).count() == 0
-    assert J.products_scd4_before_image(spark, sf001).count() > 0
-    emp = J.employees_scd4_after_image(spark, sf001)
-    assert emp.select("end_date").distinct().count() <= 1
-    sup = J.suppliers_scd4_cumulative(spark, sf001)
-    assert sup.groupBy("supplier_id", "archive_date").count().where("count > 1").count() == 0
+def _replay(con, table, key, cols, delete_missing=False):
+    """Apply a table's extracts one by one in plain Python: the final rows by key, and
+    every update as (extract date, key, stored values, new values)."""
+    blank = (None, "", 0, False, dt.datetime(1900, 1, 1))
+    extracts = {}
+    for day, k, *values in con.execute(
+            f"SELECT extract_date, {key}, {', '.join(cols)} FROM {table} WHERE {key} IS NOT NULL ORDER BY raw_id").fetchall():
+        extracts.setdefault(day, {})[k] = values
+    state, updates = {}, []
+    for day, image in sorted(extracts.items()):
+        for k, new in image.items():
+            old = state.get(k)
+            same = old is not None and all(a == b or (a in blank and b in blank) for a, b in zip(old, new))
+            if old is not None and not same:
+                updates.append((day, k, old, new))
+            if not same:
+                state[k] = new
+        if delete_missing:
+            state = {k: v for k, v in state.items() if k in image}
+    return state, updates, max(extracts)
+
+
+def _assert_rows(df, expected, columns):
+    got, want = rows_of_spark(df, columns), [tuple(norm(v) for v in row) for row in expected]
+    assert len(got) == len(want) and set(got) == set(want)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_jobs_match_a_plain_replay_of_the_extracts(request, spark, tables):
+    folder = request.getfixturevalue(tables)
+    con = request.getfixturevalue({"sf001": "con001", "odd": "con_odd"}[tables])
+    midnight, day_before = (lambda d: dt.datetime.combine(d, dt.time())), (lambda d: d - dt.timedelta(days=1))
+
+    cols = ["category_name", "description"]
+    state, _, _ = _replay(con, "stg_categories", "category_id", cols, delete_missing=True)
+    table = J.categories_scd1_sync(spark, folder)
+    _assert_rows(table, [(k, *v) for k, v in state.items()], ["category_id", *cols])
+    assert table.select("category_sk").distinct().count() == len(state)
+
+    cols = ["company_name", "phone"]
+    state, _, _ = _replay(con, "stg_shippers", "shipper_id", cols)
+    _assert_rows(J.shippers_scd1_upsert(spark, folder), [(k, *v) for k, v in state.items()], ["shipper_id", *cols])
+
+    state, updates, _ = _replay(con, "stg_regions", "region_id", ["region_description"])
+    prior = {k: old[0] for _, k, old, _ in updates}
+    _assert_rows(J.region_scd3_prior(spark, folder), [(k, v[0], prior.get(k)) for k, v in state.items()],
+                 ["region_id", "region_description", "region_description_prior"])
+
+    cols = ["territory_description", "territory_code"]
+    state, updates, _ = _replay(con, "stg_territories", "territory_id", cols)
+    prior = {k: (*old, day_before(day), day_before(day)) for day, k, old, _ in updates}
+    _assert_rows(J.territories_scd3_dated(spark, folder),
+                 [(k, *v, *prior.get(k, (None,) * 4)) for k, v in state.items()],
+                 ["territory_id", *cols, *[f"{c}_prev1" for c in cols], *[f"{c}_prev1_valid_to" for c in cols]])
+
+    cols = list(J.PRODUCT_TRACKED)
+    _, updates, _ = _replay(con, "stg_products", "product_id", cols)
+    _assert_rows(J.products_scd4_before_image(spark, folder), [(k, *old, midnight(day)) for day, k, old, _ in updates],
+                 ["product_id", *cols, "change_timestamp"])
+
+    cols = list(J.EMPLOYEE_TRACKED)
+    _, updates, last = _replay(con, "stg_employees", "employee_id", cols)
+    _assert_rows(J.employees_scd4_after_image(spark, folder),
+                 [(k, *new, day) for day, k, _, new in updates if day == last], ["employee_id", *cols, "end_date"])
+
+    cols = list(J.SUPPLIER_ATTRIBUTES)
+    _, updates, _ = _replay(con, "stg_suppliers", "supplier_id", cols)
+    _assert_rows(J.suppliers_scd4_cumulative(spark, folder), [(k, *new, day) for day, k, _, new in updates],
+                 ["supplier_id", *cols, "archive_date"])
 
 
 def test_snapshot_jobs_on_odd_rows(spark, odd, con_odd):
