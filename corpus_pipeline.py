@@ -27,9 +27,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    repeats = near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates: the one with the smallest id, or without an id if none has one.
+
+    Ids may repeat or be null, so rows are told apart by a number of their own.
+    It is written out first, because it could change if it were computed again.
+    """
+    rows = Workspace(spark, label="rows").save("rows", docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicates(rows, key="_row").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

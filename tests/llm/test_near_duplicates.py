@@ -107,6 +107,15 @@ def test_vectors_against_all_pairs(spark, monkeypatch, meeting):
     assert near_duplicate_vectors(frame.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_is_kept_whatever_its_id(spark):
+    a, b, c = "a b c d e f", "g h i j k l", "m n o p q r"
+    keep = lambda rows: sorted(
+        (r["doc_id"] or 0, r["text"])
+        for r in corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    )
+    assert keep([(5, a), (1, a), (5, b), (5, b), (None, c), (None, c), (None, a)]) == [(0, c), (1, a), (5, b)]
+
+
 def test_pipeline_keeps_clean_documents_once(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     good = corpus_pipeline.keep_good(spark, docs, sf001)
