@@ -58,7 +58,10 @@ def test_documents_against_all_pairs(spark, texts):
     assert {k: (r["n_shingles"], r["component_id"]) for k, r in rows.items()} == want
 
 
-def test_large_groups_meet_in_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("frequent", [200, 5])
+def test_large_groups_meet_in_blocks(spark, monkeypatch, frequent):
+    monkeypatch.setattr(shingle_join, "SAMPLED", 3)
+    monkeypatch.setattr(shingle_join, "FREQUENT", frequent)
     monkeypatch.setattr(shingle_join, "BLOCK", 20)
     monkeypatch.setattr(shingle_join, "COSTS", (10, 100, 1_000))
     monkeypatch.setattr(shingle_join, "RANGE_TOKENS", 500)
@@ -67,6 +70,26 @@ def test_large_groups_meet_in_blocks(spark, monkeypatch):
     assert {k: (r["n_shingles"], r["component_id"]) for k, r in rows.items()} == all_pairs({i * 3 - 7: t for i, t in enumerate(texts)})
 
 
+def test_a_passage_in_all_documents_is_spread_over_tasks(spark, monkeypatch):
+    unpack = shingle_join._unpack
+
+    def unpack_few(rows):
+        found = unpack(rows)
+        assert len(found[0]) < 250, "a task holds all documents of a token"
+        return found
+
+    monkeypatch.setattr(shingle_join, "_unpack", unpack_few)
+    monkeypatch.setattr(shingle_join, "RANGE_TOKENS", 100)
+    monkeypatch.setattr(shingle_join, "SAMPLED", 2, raising=False)
+    monkeypatch.setattr(shingle_join, "FREQUENT", 30, raising=False)
+    # Made-up texts: a common passage, then words of their own; every tenth text is a near copy of the one before.
+    passage, texts = " ".join(f"p{i}" for i in range(30)), []
+    for i in range(400):
+        texts.append(f"{texts[-1]} more" if i % 10 == 9 else " ".join([passage, *(f"w{i}x{k}" for k in range(20))]))
+    rows = by_key(near_duplicates(documents(spark, texts)))
+    assert {k: (r["n_shingles"], r["component_id"]) for k, r in rows.items()} == all_pairs({i * 3 - 7: t for i, t in enumerate(texts)})
+
+
 def test_documents_with_null_and_repeated_keys(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (4, "A b c d e f"), (4, "A b c d e f"), (2, "a b c d e f")], "doc_id long, text string")
     rows = near_duplicates(docs).collect()
