@@ -5,23 +5,55 @@ names its shard.  When that shard is full, the row goes on clockwise to the next
 one with room.  With no slack, row counts differ by at most one, and adding a
 shard still leaves most rows where they were.
 
-The ring is cut into equal cells.  Only row counts per cell meet in one task,
-which walks the ring once and once more for rows that found no room; each row
-then needs nothing but its rank within its cell.
+The ring is cut into equal cells, more of them for more shards.  Only row counts
+per cell come to the driver, which walks the ring once and once more for rows that
+found no room; each row then needs nothing but its rank within its cell.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Cells of the ring, a power of two.  A cell is sorted by one task, which may spill.
+# The ring has this power of two of cells at least.  A cell is sorted by one task, which may spill.
 CELL_BITS = 11
 VIRTUAL_NODES = 32
 
+_PIECE = pa.struct([("low", pa.int64()), ("high", pa.int64()), ("shard", pa.int32()), ("slot", pa.int64())])
+_PLAN = pa.schema([("cell", pa.int32()), ("first", pa.int64()), ("pieces", pa.list_(_PIECE))])
+
+
+def _cell_bits(n_shards: int) -> int:
+    """Two cells for each virtual node at least."""
+    return max(CELL_BITS, (2 * n_shards * VIRTUAL_NODES - 1).bit_length())
+
+
+def _cell(hashed: Column, bits: int) -> Column:
+    return F.shiftrightunsigned(hashed, 64 - bits).cast("int")
 
-def _cell(hashed: Column) -> Column:
-    return F.shiftrightunsigned(hashed, 64 - CELL_BITS).cast("int")
+
+def _ring_stops(nodes: list[tuple[int, int]], n_cells: int) -> list[tuple[int, int]]:
+    """Every cell with the shard that its rows go to first, in order, from the cell and shard of all virtual nodes.
+
+    The smallest shard wins a cell.  A shard that wins none comes second in one of
+    its cells, so that the walk passes every shard.
+    """
+    owner, second = {}, {}
+    for cell, shard in sorted(nodes):
+        owner.setdefault(cell, shard)
+    winners = set(owner.values())
+    for cell, shard in sorted(nodes):
+        if shard not in winners:
+            winners.add(shard)
+            second.setdefault(cell, []).append(shard)
+    stops, shard = [], owner[min(owner)]
+    for cell in reversed(range(n_cells)):
+        shard = owner.get(cell, shard)
+        stops += [(cell, other) for other in reversed(second.get(cell, []))] + [(cell, shard)]
+    return stops[::-1]
 
 
 def _ring_plan(counts: DataFrame, n_shards: int, slack: float) -> DataFrame:
@@ -30,50 +62,39 @@ def _ring_plan(counts: DataFrame, n_shards: int, slack: float) -> DataFrame:
     ``counts`` has the rows per cell.  A piece is a run of ranks that one shard
     takes, with the slot of its first row there.
     """
-    spark = counts.sparkSession
-    nodes = (
-        spark.range(n_shards).select(F.col("id").cast("int").alias("shard"), F.explode(F.sequence(F.lit(1), F.lit(VIRTUAL_NODES))).alias("v"))
-        .groupBy(_cell(F.xxhash64("shard", "v")).alias("cell")).agg(F.min("shard").alias("node"))
-    )
-    # Windows over all cells: their number is fixed.
-    clockwise = Window.orderBy("cell").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    everywhere = Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    upto = Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cells = (
-        spark.range(1 << CELL_BITS).select(F.col("id").cast("int").alias("cell"))
-        .join(nodes, "cell", "left").join(counts, "cell", "left")
-        .select(
-            "cell",
-            F.coalesce(F.first("node", True).over(clockwise), F.first("node", True).over(everywhere)).alias("shard"),
-            F.coalesce(F.sum("count").over(upto), F.lit(0)).alias("upto"),
-            F.coalesce("count", F.lit(0)).alias("count"),
-        )
-    )
-    walk = f"""
-        aggregate(
-          concat(cells, transform(cells, c -> named_struct('cell', c.cell, 'shard', c.shard, 'upto', total, 'count', c.count))),
-          named_struct(
-            'placed', 0L, 'used', array_repeat(0L, {n_shards}),
-            'pieces', cast(array() as array<struct<low: bigint, high: bigint, shard: int, slot: bigint>>)),
-          (ring, c) -> transform(
-            array(least(c.upto - ring.placed, room[c.shard] - ring.used[c.shard])),
-            taken -> named_struct(
-              'placed', ring.placed + taken,
-              'used', transform(ring.used, (n, i) -> n + if(i = c.shard, taken, 0L)),
-              'pieces', if(taken = 0, ring.pieces, concat(ring.pieces, array(named_struct(
-                'low', ring.placed, 'high', ring.placed + taken, 'shard', c.shard, 'slot', ring.used[c.shard]))))))[0],
-          ring -> ring.pieces)"""
-    return (
-        cells.groupBy().agg(F.sort_array(F.collect_list(F.struct("cell", "shard", "upto", "count"))).alias("cells"))
-        .withColumn("total", F.expr("array_max(transform(cells, c -> c.upto))"))
-        .withColumn("room", F.expr(
-            f"transform(sequence(0, {n_shards - 1}), s -> total div {n_shards} + if(s < total % {n_shards}, 1, 0)"
-            f" + cast(floor({slack} * total / {n_shards}) as bigint))"))
-        .withColumn("pieces", F.expr(walk))
-        .select(F.expr("inline(transform(filter(cells, c -> c.count > 0), c -> named_struct('cell', c.cell,"
-                       " 'first', c.upto - c.count, 'pieces',"
-                       " filter(pieces, p -> p.low < c.upto and p.high > c.upto - c.count))))"))
-    )
+    spark, bits = counts.sparkSession, _cell_bits(n_shards)
+    nodes = spark.range(n_shards).select(
+        F.col("id").cast("int").alias("shard"), F.explode(F.sequence(F.lit(1), F.lit(VIRTUAL_NODES))).alias("v")
+    ).select(_cell(F.xxhash64("shard", "v"), bits), "shard")
+    stops = _ring_stops([tuple(node) for node in nodes.collect()], 1 << bits)
+    # The number of cells depends on the number of shards only.
+    rows = dict(sorted(tuple(row) for row in counts.select("cell", "count").collect()))
+    total, upto = 0, []
+    for cell, count in rows.items():
+        total += count
+        upto.append((cell, total))
+    extra = int(Fraction(str(slack)) * total / n_shards)
+    room = [total // n_shards + (shard < total % n_shards) + extra for shard in range(n_shards)]
+
+    placed, used, pieces, reached, at = 0, [0] * n_shards, [], 0, 0
+    for cell, shard in stops * 2:
+        while at < len(upto) and upto[at][0] <= cell:
+            reached, at = upto[at][1], at + 1
+        taken = min(reached - placed, room[shard] - used[shard])
+        if taken:
+            pieces.append({"low": placed, "high": placed + taken, "shard": shard, "slot": used[shard]})
+            placed, used[shard] = placed + taken, used[shard] + taken
+
+    plan, start = [], 0
+    for cell, end in upto:
+        first = end - rows[cell]
+        while pieces[start]["high"] <= first:
+            start += 1
+        stop = start
+        while stop < len(pieces) and pieces[stop]["low"] < end:
+            stop += 1
+        plan.append({"cell": cell, "first": first, "pieces": pieces[start:stop]})
+    return spark.createDataFrame(pa.Table.from_pylist(plan, _PLAN))
 
 
 def assign_shards(rows: DataFrame, n_shards: int, key: str, slack: float = 0.0, spread: list[str] | None = None) -> DataFrame:
@@ -88,9 +109,10 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str, slack: float = 0.0,
     """
     rows = rows.drop("shard", "slot")
     place = F.when(F.col(key).isNull(), F.xxhash64(*rows.columns)).otherwise(F.xxhash64(key, *(spread or [])))
-    counts = rows.select(_cell(place).alias("cell")).groupBy("cell").count()
-    in_cell = Window.partitionBy(_cell(place)).orderBy(place, key, F.xxhash64(*rows.columns))
-    ranked = rows.select(F.struct(*rows.columns).alias("row"), _cell(place).alias("cell"), F.row_number().over(in_cell).alias("n"))
+    cell = _cell(place, _cell_bits(n_shards))
+    counts = rows.select(cell.alias("cell")).groupBy("cell").count()
+    in_cell = Window.partitionBy(cell).orderBy(place, key, F.xxhash64(*rows.columns))
+    ranked = rows.select(F.struct(*rows.columns).alias("row"), cell.alias("cell"), F.row_number().over(in_cell).alias("n"))
     # The plan has one row per cell at most, whatever the size of the table.
     planned = ranked.join(F.broadcast(_ring_plan(counts, n_shards, slack)), "cell")
     rank = F.col("first") + F.col("n") - 1

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.llm import queries
+from starforge.llm import queries, shards
 from starforge.llm.shards import assign_shards
 
 
@@ -14,13 +14,19 @@ def loads(placed, n_shards):
     return [*(r["n"] for r in rows), *[0] * (n_shards - len(rows))]
 
 
-@pytest.mark.parametrize("n,n_shards", [(10_000, 7), (5, 7), (1, 1), (0, 3), (2400, 24)])
+@pytest.mark.parametrize("n,n_shards", [(10_000, 7), (5, 7), (1, 1), (0, 3), (2400, 24), (20_000, 400)])
 def test_counts_differ_by_at_most_one(spark, n, n_shards):
     placed = assign_shards(spark.range(n), n_shards, "id")
     assert placed.count() == n
     assert max(loads(placed, n_shards)) - min(loads(placed, n_shards)) <= 1
 
 
+def test_shards_without_a_cell_of_their_own_are_filled(spark, monkeypatch):
+    monkeypatch.setattr(shards, "_cell_bits", lambda n_shards: 4)
+    placed = assign_shards(spark.range(1000), 40, "id")
+    assert loads(placed, 40) == [25] * 40
+
+
 def test_slack_bounds_loads_and_saves_moves(spark):
     rows = spark.range(20_000)
     moved = {}
