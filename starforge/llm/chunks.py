@@ -16,7 +16,7 @@ import pyarrow as pa
 
 # Bytes of text handled at once within an Arrow batch; bounds a task's memory.
 SLICE_BYTES = 6_000_000
-# Chunks a worker remembers before it starts over.
+# Chunks a worker remembers.
 MEMORY = 1_000_000
 
 _SPACE = np.zeros(256, bool)
@@ -25,9 +25,17 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+def _text_offsets(texts: pa.Array) -> np.ndarray:
+    """Where each text begins and the last one ends in the data buffer; large strings have 64-bit offsets."""
+    kind = np.int64 if pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type) else np.int32
+    return np.frombuffer(texts.buffers()[1], kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``limit`` bytes of text each; a longer text stands alone."""
-    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    if not len(texts):
+        return
+    ends = _text_offsets(texts)
     start = 0
     while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] + limit, "right")) - 1)
@@ -36,11 +44,11 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of all texts in one array, and where each text begins (null: empty)."""
+    """The bytes of all texts or binary values in one array, and where each begins (null: empty)."""
     texts = texts.fill_null("") if texts.null_count else texts
     if not len(texts) or texts.buffers()[2] is None:
         return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
-    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    offsets = _text_offsets(texts)
     return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
@@ -86,7 +94,8 @@ class ChunkEncoder:
     little-endian 32-bit integers.  ``lower`` maps A-Z to a-z first, for
     tokenizers that ignore case.  ``id_bytes`` holds the number of bytes that each
     id stands for in a byte-level vocabulary.  ``memory`` is the number of chunks
-    remembered before it starts over.
+    remembered; beyond it, those not met lately are forgotten.  ``starts`` finds where
+    chunks begin.
     """
 
     def __init__(
@@ -95,23 +104,37 @@ class ChunkEncoder:
         lower: bool = False,
         id_bytes: np.ndarray | None = None,
         memory: int = MEMORY,
+        starts: Callable[[np.ndarray, np.ndarray], np.ndarray] = _chunk_starts,
     ):
-        self.encode, self.lower, self.id_bytes, self.memory, self.known = encode, lower, id_bytes, memory, {}
+        self.encode, self.lower, self.id_bytes, self.starts = encode, lower, id_bytes, starts
+        self.half, self.recent, self.earlier = memory // 2, {}, {}
+
+    def _ids_of(self, chunks: list[bytes]) -> list[bytes]:
+        """Ids of distinct chunks.  Those met again move from the earlier half of the memory to the recent one."""
+        if len(self.recent) > self.half:
+            self.earlier, self.recent = self.recent, {}
+        recent, earlier = self.recent, self.earlier
+        new = []
+        for chunk in chunks:
+            if chunk not in recent:
+                if chunk in earlier:
+                    recent[chunk] = earlier[chunk]
+                else:
+                    new.append(chunk)
+        if new:
+            recent.update(zip(new, self.encode(new), strict=True))
+        return [recent[chunk] for chunk in chunks]
 
     def __call__(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids begin; ``end_id`` closes each text."""
         data, offsets = text_bytes(texts)
-        starts = _chunk_starts(data, offsets)
+        starts = self.starts(data, offsets)
         data = np.ascontiguousarray(_LOWER[data] if self.lower else data)
         ends = np.append(starts, len(data)).astype(np.int32)
         chunks = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)])
         chunks = chunks.dictionary_encode()
         which, distinct = chunks.indices.to_numpy(), chunks.dictionary.to_pylist()
-        if len(self.known) > self.memory:
-            self.known = {}
-        if new := [chunk for chunk in distinct if chunk not in self.known]:
-            self.known.update(zip(new, self.encode(new), strict=True))
-        ids = [self.known[chunk] for chunk in distinct]
+        ids = self._ids_of(distinct)
         # A last entry stands for the end of a text.
         ids.append(b"" if end_id is None else np.array([end_id], "<u4").tobytes())
         per_text = np.searchsorted(starts, offsets)

@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.byte_bpe import bpe_encode
+from starforge.llm.centroids import cluster_vectors
+from starforge.llm.graph_index import build_index, search_index
 from starforge.llm.packing import pack_documents
 from starforge.llm.quality import MEASURES, passes, quality_ledger
 from starforge.llm.secrets import find_secrets
 from starforge.llm.shards import assign_shards
 from starforge.llm.shingle_join import near_duplicates
+from starforge.llm.token_alignment import align_tokens, rate_links
 from starforge.llm.token_files import read_token_files, write_token_files
 from starforge.llm.token_spans import count_section_tokens
 from starforge.llm.url_filter import judge_url
@@ -123,3 +126,31 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vector's cluster and distance, with the cluster's and the whole inertia and a digest of the centroid."""
+    found = cluster_vectors(_read(spark, base_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    clusters = found.centroids.select("cluster", F.col("inertia").alias("cluster_inertia"), digest.alias("centroid_sha256"))
+    whole = found.centroids.agg(F.sum("inertia").alias("inertia"))
+    # One row per cluster.
+    rows = found.rows.join(F.broadcast(clusters.join(whole)), "cluster")
+    return rows.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 vectors of largest inner product with every twentieth vector."""
+    vectors = _read(spark, base_dir, "embeddings")
+    return search_index(build_index(vectors, copies=21), vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies fit together in each document, and how usual their links are."""
+    docs = _read(spark, base_dir, "documents")
+    aligned = align_tokens(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    digests = aligned.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links")
+    return rate_links(digests).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 
 from starforge.llm import queries
 from starforge.llm.byte_bpe import SPLIT_PATTERN, MergeReplay, bpe_decode, bpe_encode, load_ranks
+from starforge.llm.chunks import library_encoder, text_slices
 from starforge.llm.packing import binary_pieces, pack_documents
 from starforge.llm.token_files import read_token_files, write_token_files
 from starforge.llm.token_spans import count_section_tokens
@@ -163,3 +165,16 @@ def test_odd_sections(spark):
     odd = F.expr("if(doc_id = -1, null, array(struct(null, null, 2L), struct('x', -5L, 99L)))")
     rows = count_section_tokens(docs, odd, BYTE_JSON).collect()
     assert [(r["doc_id"], r["section"], r["n_tokens"]) for r in rows] == [(-7, None, 0), (-7, "x", 0), (-4, None, 2), (-4, "x", 2)]
+
+
+def test_chunks_of_large_strings_and_a_full_memory():
+    texts = [t for t in TEXTS if t] * 3
+    small, large = pa.array(texts), pa.array(texts, pa.large_string())
+    encoder = library_encoder(BYTE_JSON)
+    encoder.half = 5
+    want = library_ids(BYTE_JSON, texts)
+    for column in (small, large, large.slice(3)):
+        for a, b in text_slices(column, 1_000):
+            ids, at = encoder(column.slice(a, b - a))
+            first = len(texts) - len(column)
+            assert [ids[x:y].tolist() for x, y in zip(at[:-1], at[1:])] == want[first + a : first + b]
