@@ -98,6 +98,11 @@ class Warehouse:
         self._dims[cache] = rows
         return rows
 
+    def write_members(self, *names: str) -> None:
+        """Write these member sets, for builds that look keys up in them more than once."""
+        for name in names:
+            self._dims[f"members:{name}"] = self.ws.save(f"{name}_members", self.member_dim(name))
+
     def order_dimensions(self) -> OrderDimensions:
         return OrderDimensions(
             self.dim("dim_customers"), self.dim("dim_employees"), self.dim("dim_shippers"),

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import uuid
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.expressions import month_key, ts_ntz
@@ -25,7 +26,14 @@ from starforge.operators.merge import DELETE, INSERT, UPDATE
 from starforge.plans.common import BASE_SPECS, LOAD_AS_OF, PRIOR_LOAD_CUTOFF
 from starforge.session import Workspace, shared_dir
 from starforge.sources.staging import Tables, staging_frames
-from starforge.store import StoredTables
+from starforge.store import LoadedTables
+
+class OrderMerge(NamedTuple):
+    """The number of orders by action, and the keys of the orders deleted."""
+
+    counts: dict[str, int]
+    deleted: DataFrame
+
 
 WAREHOUSE_TABLES = ("lineage_registry", "dim_customers", "dim_suppliers", "dim_categories", "dim_shippers",
                     "dim_region", "dim_territories", "dim_employees", "dim_products", "fact_orders",
@@ -44,7 +52,7 @@ def staged_before(tables: Tables, cutoff: str | None) -> dict[str, DataFrame]:
     }
 
 
-def add_members(store: StoredTables, staged: dict[str, DataFrame]) -> None:
+def add_members(store: LoadedTables, staged: dict[str, DataFrame]) -> None:
     """Add the members that the eight stored dimensions lack.  The highest key ever
     issued is stored for each, so the key of a deleted member isn't used again."""
     issued = store.read("issued_keys")
@@ -66,35 +74,47 @@ def add_members(store: StoredTables, staged: dict[str, DataFrame]) -> None:
     store.write("issued_keys", store.spark.createDataFrame(last, "dimension string, last_key long"))
 
 
-def merge_orders(store: StoredTables, work: Workspace, orders: DataFrame) -> dict[str, int]:
-    """Make the stored order fact mirror the latest version of each order; returns the
-    number of orders by action.  The fact is only written again if an order changed."""
-    image = order_image(orders)
+def _order_month(order_date) -> Column:
+    """The part of the stored order fact that an order of this date belongs to."""
+    return F.coalesce(month_key(order_date).cast("string"), F.lit("undated"))
+
+
+def merge_orders(store: LoadedTables, work: Workspace, image: DataFrame) -> OrderMerge:
+    """Make the stored order fact mirror ``image``, the latest version of each order.
+    Only months in which an order came, went or changed are written again."""
     stored = store.read("fact_orders")
     prior = to_fact(image).limit(0) if stored is None else to_fact(stored)
     merged = fact_snapshot_merge(prior, image, materialize=lambda df: work.save("order_changes", df))
+    changed = merged.classified.where(F.col("action").isin(INSERT, UPDATE, DELETE))
+    # An order may move from one month to another.
+    both = F.array(*(F.when(F.col(side).isNotNull(), _order_month(F.col(f"{side}.order_date"))) for side in ("_t", "_s")))
+    months = changed.select(F.explode(F.array_compact(both)).alias("part")).distinct().collect()  # a row per month
+    months = [r.part for r in months]
+    if stored is None or months:
+        table = merged.table.withColumn("part", _order_month("order_date"))
+        store.write("fact_orders", table.where(F.col("part").isin(months)).hint("rebalance", "part"), parts=months)
     counts = dict(merged.classified.groupBy("action").count().collect())  # one row per action
-    if stored is None or any(counts.get(action) for action in (INSERT, UPDATE, DELETE)):
-        monthly = merged.table.withColumn("order_month", month_key("order_date")).hint("rebalance", "order_month")
-        store.write("fact_orders", monthly, replace=True, partition_by=("order_month",))
-    return counts
+    return OrderMerge(counts, merged.deleted_keys)
 
 
-def add_order_lines(store: StoredTables, details: DataFrame, orders_deleted: bool) -> int:
+def add_order_lines(store: LoadedTables, details: DataFrame, deleted_orders: DataFrame | None) -> int:
     """Add the lines of stored orders and products that the stored lines lack, and
-    remove those of deleted orders; returns the number removed."""
-    orders, stored = store.read("fact_orders"), store.read("fact_order_details")
-    new = order_lines_to_load(details, orders, store.read("dim_products"), stored)
-    if stored is None or not orders_deleted:
+    remove those of deleted orders; returns the number removed.  Only parts that
+    hold such lines are written again."""
+    stored = store.read("fact_order_details", with_part=True)
+    known = None if stored is None else stored.drop("part")
+    new = order_lines_to_load(details, store.read("fact_orders"), store.read("dim_products"), known)
+    if stored is None or deleted_orders is None:
         store.write("fact_order_details", new)
         return 0
-    kept = stored.join(orders.select("order_id"), "order_id", "left_semi").select(*stored.columns)
-    removed = stored.count() - kept.count()
-    store.write("fact_order_details", kept.unionByName(new), replace=True)
-    return removed
+    removed = dict(stored.join(deleted_orders, "order_id", "left_semi").groupBy("part").count().collect())  # a row per load
+    kept = stored.where(F.col("part").isin(list(removed))).join(deleted_orders, "order_id", "left_anti")
+    rows = kept.unionByName(new.withColumn("part", F.lit(store.load)))
+    store.write("fact_order_details", rows.select(*stored.columns), parts=removed)
+    return sum(removed.values())
 
 
-def load_counts(store: StoredTables, orders: dict[str, int], lines_removed: int, lines_before: int) -> DataFrame:
+def load_counts(store: LoadedTables, orders: dict[str, int], lines_removed: int, lines_before: int) -> DataFrame:
     """One row per warehouse table: rows inserted, updated and deleted by this run, and rows now."""
 
     def count(rows: DataFrame, name: str, column: str) -> DataFrame:
@@ -109,7 +129,7 @@ def load_counts(store: StoredTables, orders: dict[str, int], lines_removed: int,
         F.sum("inserted").alias("inserted"), F.sum("row_count").alias("row_count"))
     is_orders, is_lines = F.col("table_name") == "fact_orders", F.col("table_name") == "fact_order_details"
     return totals.select(
-        F.lit(store.run_no).alias("run_no"), "table_name",
+        F.lit(store.load_no).alias("run_no"), "table_name",
         F.when(is_orders, F.lit(orders.get(INSERT, 0)))
         .when(is_lines, F.col("row_count") - lines_before + lines_removed)
         .otherwise(F.col("inserted")).cast("long").alias("inserted"),
@@ -126,21 +146,20 @@ def load_warehouse(spark: SparkSession, base_dir: str, root: str, cutoff: str |
     staging rows, add new dimension members, merge the orders, add new order lines and
     quarantine orders that don't resolve.  Rows staged at ``cutoff`` or later are left
     for a later run.  Returns the counts of all runs so far; a run that fails changes nothing."""
-    store, work = StoredTables(spark, root), Workspace(spark, label="load_warehouse")
+    store, work = LoadedTables(spark, root), Workspace(spark, label="load_warehouse")
     staged = staged_before(Tables(spark, base_dir), cutoff)
     registry = store.read("lineage_registry")
     store.write("lineage_registry",
-                lineage_register(staged, as_of) if registry is None else lineage_register_new(registry, staged, as_of),
-                partition_by=("staging_table_name",))
+                lineage_register(staged, as_of) if registry is None else lineage_register_new(registry, staged, as_of))
     add_members(store, staged)
     dimensions = OrderDimensions(*[store.read(f"dim_{d}") for d in ("customers", "employees", "shippers", "territories")])
     orders = work.save("resolved_orders", resolve_order_keys(staged["stg_orders"], dimensions))
-    changes = merge_orders(store, work, orders)
+    merged = merge_orders(store, work, order_image(orders))
     lines = store.read("fact_order_details")
     lines_before = 0 if lines is None else lines.count()
-    removed = add_order_lines(store, staged["stg_order_details"], bool(changes.get(DELETE)))
+    removed = add_order_lines(store, staged["stg_order_details"], merged.deleted if merged.counts.get(DELETE) else None)
     store.write("fact_error", errors_not_yet_quarantined(fact_errors(orders, as_of), store.read("fact_error")))
-    counts = store.write("load_counts", load_counts(store, changes, removed, lines_before))
+    counts = store.write("load_counts", load_counts(store, merged.counts, removed, lines_before))
     store.finish()
     return counts
 

@@ -13,7 +13,7 @@ from starforge.plans.common import WINDOW_END, WINDOW_START
 from starforge.session import Workspace, shared_dir
 from starforge.sources.ranges import in_range, range_rows, range_survivors
 from starforge.sources.staging import STAGING_TABLES, Tables, staging_frames
-from starforge.store import StoredTables
+from starforge.store import LoadedTables
 
 
 def _report(ws: Workspace, job: str, counts: dict[str, int]) -> DataFrame:
@@ -45,7 +45,7 @@ WHERE order_date BETWEEN TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2024-12-
 RANGE_DATE_COLUMNS = {"stg_orders": "order_date", "stg_order_details": "loaded_at"}
 
 
-def copy_range(store: StoredTables, sources: dict[str, DataFrame], start: str, end: str) -> DataFrame:
+def copy_range(store: LoadedTables, sources: dict[str, DataFrame], start: str, end: str) -> DataFrame:
     """Add each source's rows dated within [start, end] to the stored table of its name.
     The tables change together, once every copy is written; if one fails, none does.
     Returns per source the rows copied and left, and the first and last date copied."""
@@ -69,7 +69,7 @@ def staging_range_ingest_many(spark: SparkSession, base_dir: str, start: str = "
                               end: str = "2024-09-01 00:00:00", root: str | None = None) -> DataFrame:
     """Copy one date range of all ten staging tables into the tables stored under ``root``
     (by default a new shared folder), all or nothing."""
-    store = StoredTables(spark, root or f"{shared_dir(spark)}/starforge/range-{uuid.uuid4().hex[:12]}")
+    store = LoadedTables(spark, root or f"{shared_dir(spark)}/starforge/range-{uuid.uuid4().hex[:12]}")
     return copy_range(store, staging_frames(Tables(spark, base_dir)), start, end)
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from starforge.plans import incremental_jobs as J
 from starforge.plans import staging_jobs as S
 from starforge.plans import dimension_sql as Q
-from starforge.store import StoredTables
+from starforge.operators.facts import KEY_COLUMNS, ORDER_FACT_COLUMNS
+from starforge.session import Workspace
+from starforge.store import LoadedTables
 from tests.oracle import assert_matches, data_dir, duck
 
 
@@ -16,22 +18,66 @@ def root():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
 
 
-def test_a_run_continues_from_finished_runs_only(spark, root):
+def test_a_load_continues_from_finished_loads_only(spark, root):
     rows = spark.range(3)
-    first = StoredTables(spark, root)
+    first = LoadedTables(spark, root)
     assert first.read("t") is None
     first.write("t", rows)
     first.finish()
-    failed = StoredTables(spark, root)
-    failed.write("t", rows, replace=True)
-    third = StoredTables(spark, root)
-    third.write("t", rows.limit(0))
-    third.write("u", rows.withColumn("part", F.lit(1)).limit(0), partition_by=("part",))
+    failed = LoadedTables(spark, root)
+    failed.write("t", rows)
+    third = LoadedTables(spark, root)
+    third.write("t", rows.limit(1))
+    third.write("u", rows.withColumn("part", F.lit("a")).limit(0), parts=["a"])
     third.finish()
-    last = StoredTables(spark, root)
-    assert (last.run_no, last.read("t").count(), last.read("u").count()) == (3, 3, 0)
-    assert last.read("u").columns == ["id", "part"]
-    assert last.write("t", rows.limit(1), replace=True).count() == 1
+    last = LoadedTables(spark, root)
+    assert (last.load_no, last.read("t").count(), last.read("u").count()) == (3, 4, 0)
+    assert last.read("u").columns == ["id"]
+    assert last.added("t").count() == 0
+
+
+def test_only_named_parts_are_replaced(spark, root):
+    rows = spark.range(6).withColumn("part", F.concat(F.lit("2024"), (F.col("id") % 3).cast("string")))
+    first = LoadedTables(spark, root)
+    first.write("t", rows, parts=["20240", "20241", "20242"])
+    first.finish()
+    second = LoadedTables(spark, root)
+    second.write("t", rows.where("id = 4"), parts=["20241", "20242"])
+    assert sorted(r.id for r in second.read("t").collect()) == [0, 3, 4]
+    assert sorted(r.id for r in LoadedTables(spark, root).read("t").collect()) == [0, 1, 2, 3, 4, 5]
+    second.finish()
+    assert sorted((r.id, r.part) for r in LoadedTables(spark, root).read("t", with_part=True).collect()) == [
+        (0, "20240"), (3, "20240"), (4, "20241")]
+
+
+def test_a_merge_leaves_the_files_of_unchanged_months_alone(spark, root):
+    # made-up orders: one of January changes, February's only one goes, March stays, one moves from April to May
+    order = lambda id_, day, freight: (id_, "C", 1, 1, 1, dt.datetime.fromisoformat(day), freight, True)
+    columns = ("order_id long, customer_id string, employee_id long, ship_via int, territory_id int, "
+               "order_date timestamp_ntz, freight double, ok boolean")
+
+    def image(orders):
+        text = [c for c in ORDER_FACT_COLUMNS if c.startswith("ship_") and c != "ship_via"]
+        return spark.createDataFrame(orders, columns).select(
+            "*", F.lit(None).cast("timestamp_ntz").alias("required_date"), F.lit(None).cast("timestamp_ntz").alias("shipped_date"),
+            *(F.lit(None).cast("string").alias(c) for c in text), *(F.col("ok").alias(c) for c in KEY_COLUMNS))
+
+    def load(orders):
+        store = LoadedTables(spark, root)
+        merged = J.merge_orders(store, Workspace(spark, label="test"), image(orders))
+        store.finish()
+        loads = spark.read.parquet(f"{root}/loads").where("table_name = 'fact_orders' and part like '20%'")
+        last = dict(loads.groupBy("part").agg(F.max_by("load_no", "load_no")).collect())
+        months = [f"{r.order_date:%Y%m}" for r in LoadedTables(spark, root).read("fact_orders").collect()]
+        return merged.counts, last, sorted(months)
+
+    _, written, _ = load([order(1, "2024-01-05", 1.0), order(2, "2024-02-05", 1.0), order(3, "2024-03-05", 1.0), order(4, "2024-04-05", 1.0)])
+    assert written == {"202401": 1, "202402": 1, "202403": 1, "202404": 1}
+    counts, written, months = load([order(1, "2024-01-05", 2.0), order(3, "2024-03-05", 1.0), order(4, "2024-05-05", 1.0)])
+    assert counts == {"UPDATE": 2, "DELETE": 1, "UNCHANGED": 1}
+    assert written == {"202401": 2, "202402": 2, "202403": 1, "202404": 2, "202405": 2}
+    assert months == ["202401", "202403", "202405"]
+    assert load([order(3, "2024-03-05", 1.0)])[1:] == ({**written, "202401": 3, "202405": 3}, ["202403"])
 
 
 def test_copied_ranges_change_together_or_not_at_all(spark, root):
@@ -40,13 +86,13 @@ def test_copied_ranges_change_together_or_not_at_all(spark, root):
                                  "id int, extract_date date")
     window = ("2024-01-01 00:00:00", "2024-12-31 00:00:00")
     for _ in range(2):
-        report = S.copy_range(StoredTables(spark, root), {"a": rows, "b": rows.limit(0)}, *window)
+        report = S.copy_range(LoadedTables(spark, root), {"a": rows, "b": rows.limit(0)}, *window)
         day = dt.datetime(2024, 5, 1)
         assert sorted(map(tuple, report.collect())) == [("a", 1, 2, day, day), ("b", 0, 0, None, None)]
     broken = rows.withColumn("id", F.raise_error(F.lit("unreadable")).cast("int"))
     with pytest.raises(Exception, match="unreadable"):
-        S.copy_range(StoredTables(spark, root), {"a": rows, "b": broken}, *window)
-    assert [r.id for r in StoredTables(spark, root).read("a").collect()] == [1, 1]
+        S.copy_range(LoadedTables(spark, root), {"a": rows, "b": broken}, *window)
+    assert [r.id for r in LoadedTables(spark, root).read("a").collect()] == [1, 1]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -65,7 +111,7 @@ def test_warehouse_grows_by_what_is_new(spark, root, scale):
         runs = sorted((r for r in counts if r.table_name == name), key=lambda r: r.run_no)
         for before, after in zip(runs, runs[1:]):
             assert after.row_count == before.row_count + after.inserted - after.deleted
-    store, con = StoredTables(spark, root), duck(folder)
+    store, con = LoadedTables(spark, root), duck(folder)
     # Two loads leave the members that one load of all rows finds, each with its own key.
     for name, key, sql in (("dim_customers", "customer_sk", Q.DIM_CUSTOMERS_SQL),
                            ("dim_products", "product_sk", Q.DIM_PRODUCTS_SQL),
@@ -80,11 +126,12 @@ def test_warehouse_grows_by_what_is_new(spark, root, scale):
 def test_keys_of_deleted_members_are_not_issued_again(spark, root):
     folder = data_dir("sf0.001")
     J.load_warehouse(spark, folder, root)
-    store = StoredTables(spark, root)
+    store = LoadedTables(spark, root)
     customers = store.read("dim_customers")
     highest = customers.agg(F.max("customer_sk")).first()[0]
-    store.write("dim_customers", customers.where(F.col("customer_sk") < highest), replace=True)
+    customers = store.read("dim_customers", with_part=True).where(F.col("customer_sk") < highest)
+    store.write("dim_customers", customers, parts=[r.part for r in customers.select("part").distinct().collect()])
     store.finish()
     J.load_warehouse(spark, folder, root)
-    keys = [r[0] for r in StoredTables(spark, root).read("dim_customers").select("customer_sk").collect()]
+    keys = [r[0] for r in LoadedTables(spark, root).read("dim_customers").select("customer_sk").collect()]
     assert highest not in keys and highest + 1 in keys
