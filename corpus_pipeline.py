@@ -20,10 +20,19 @@ from starforge.session import Workspace
 POLICY = "2"
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that no rule of the current quality policy rejects."""
-    ledger = quality_ledger(docs, into="_quality")
-    return ledger.where(passes(F.col("_quality.failures"), POLICY)).select(*docs.columns)
+    quality = _free_name(docs, "quality")
+    ledger = quality_ledger(docs, into=quality)
+    return ledger.where(passes(F.col(f"{quality}.failures"), POLICY)).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -32,18 +41,20 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     Ids may repeat or be null, so rows are told apart by a number of their own.
     It is written out first, because it could change if it were computed again.
     """
-    rows = Workspace(spark, label="rows").save("rows", docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = near_duplicates(rows, key="_row").join(rows.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    row = _free_name(docs, "row")
+    rows = Workspace(spark, label="rows").save("rows", docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = near_duplicates(rows, key=row).join(rows.select(row, "doc_id"), row)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{row}")
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """All documents, with a mask in place of every secret and the length brought up to date."""
-    found = find_secrets(docs, into="_secrets")
-    clean = found.withColumn("text", mask_secrets(F.col("text"), F.col("_secrets")))
-    length = F.when(F.size("_secrets") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
+    secrets = _free_name(docs, "secrets")
+    found = find_secrets(docs, into=secrets)
+    clean = found.withColumn("text", mask_secrets(F.col("text"), F.col(secrets)))
+    length = F.when(F.size(secrets) > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
     return clean.withColumn("n_chars", length).select(*docs.columns)
 
 
