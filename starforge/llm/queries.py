@@ -75,13 +75,17 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def section_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tokens of each document's first line and of the rest."""
+    """Tokens of each document's first sentence, with the space after it, and of the rest.
+
+    A token like " word" holds the space before its word, so it crosses the boundary;
+    it counts for the section that has its last character.
+    """
     text = F.coalesce("text", F.lit(""))
-    cut, length = F.locate("\n", text), F.char_length(text)
-    head = F.when(cut > 0, cut).otherwise(length)
+    first, length = F.char_length(F.regexp_extract(text, r"(?s)^.*?[.!?]\s", 0)), F.char_length(text)
+    head = F.when(first > 0, first).otherwise(length)
     span = lambda name, start, end: F.struct(F.lit(name), start.cast("long"), end.cast("long"))
     sections = F.array(span("head", F.lit(0), head), span("body", head, length))
-    return count_section_tokens(_read(spark, base_dir, "documents"), sections, _tokenizer("byte_bpe_50k.json"))
+    return count_section_tokens(_read(spark, base_dir, "documents"), sections, _tokenizer("byte_bpe_50k.json"), "last")
 
 
 def byte_bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:

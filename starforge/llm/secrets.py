@@ -8,6 +8,8 @@ Everything runs on built-in column functions within each row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,34 +27,56 @@ BARE_KEY = r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
 ENDPOINT = r"""(?i)\b[a-z][a-z0-9+.-]{1,20}://[^\s"'<>]+"""
 KINDS = ("assign", "access", "hex", "user", "key", "endpoint")
 
+# Outputs gathered before they are joined to the others.
+BLOCK = 200
 _SPAN = "struct<start: bigint, rank: int, end: bigint>"
 
 
+def _running(items: Column, start: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """One output of type ``kind`` per item, made by ``step`` from what came before (at first ``start``) and the item.
+
+    Adding to an array copies it, so outputs are gathered in blocks and the blocks joined at the end.
+    """
+    out = F.array().cast(f"array<{kind}>")
+
+    def one(so_far: Column, item: Column) -> Column:
+        state, output = step(so_far["state"], item)
+        return F.struct(state.alias("state"), F.concat(so_far["out"], F.array(output.cast(kind))).alias("out"))
+
+    def block(items: Column, so_far: Column, number: Column) -> Column:
+        begin = F.struct(so_far["state"].alias("state"), out.alias("out"))
+        together = lambda last: F.struct(last["state"].alias("state"), F.concat(so_far["out"], F.array(last["out"])).alias("out"))
+        return F.aggregate(F.slice(items, number * BLOCK + 1, F.lit(BLOCK)), begin, one, together)
+
+    def all_blocks(items: Column) -> Column:
+        begin = F.struct(start.alias("state"), F.array().cast(f"array<array<{kind}>>").alias("out"))
+        numbers = F.sequence(F.lit(0), F.floor(F.size(items) / BLOCK).cast("int"))
+        return F.aggregate(numbers, begin, lambda so_far, number: block(items, so_far, number), lambda last: F.flatten(last["out"]))
+
+    # As the only element of an array, the items are computed once and not for each block.
+    return F.transform(F.array(items), all_blocks)[0]
+
+
 def _spans(text: Column, pattern: str, kind: str, least: int = 0) -> Column:
     """Spans of all matches, in characters; with ``least``, of those whose second group is that long.
 
     Splitting by the pattern gives the text between matches, so adding up the
     lengths of both gives the places.
     """
-    pieces = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    value = F.regexp_extract_all(text, F.lit(pattern), F.lit(2)) if least else found
-    steps = F.arrays_zip(pieces.alias("piece"), found.alias("found"), value.alias("value"))
-    nothing = F.array().cast(f"array<{_SPAN}>")
+    pieces = F.transform(F.split(text, pattern, -1), F.char_length)
+    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.char_length)
+    value = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(2)), F.char_length) if least else found
+    # The last piece has no match after it.
+    steps = F.filter(F.arrays_zip(pieces.alias("piece"), found.alias("found"), value.alias("value")), lambda at: at["found"].isNotNull())
 
-    def step(so_far: Column, at: Column) -> Column:
-        start = so_far["end"] + F.char_length(at["piece"])
-        end = start + F.coalesce(F.char_length(at["found"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"))
-        good = at["found"].isNotNull() & (F.char_length(at["value"]) >= least)
-        return F.struct(
-            end.cast("long").alias("end"),
-            F.when(good, F.concat(so_far["spans"], F.array(span.cast(_SPAN)))).otherwise(so_far["spans"]).alias("spans"),
-        )
+    def step(end: Column, at: Column) -> tuple[Column, Column]:
+        start = end + at["piece"]
+        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), (start + at["found"]).alias("end"))
+        return start + at["found"], F.when(at["value"] >= least, span)
 
-    start = F.struct(F.lit(0).cast("long").alias("end"), nothing.alias("spans"))
     # Most texts have no match, and one search is enough to see that.
-    return F.when(text.rlike(pattern), F.aggregate(steps, start, step, lambda last: last["spans"])).otherwise(nothing)
+    spans = F.array_compact(_running(steps, F.lit(0).cast("long"), step, _SPAN))
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def _linked(parts: Column) -> Column:
@@ -61,25 +85,18 @@ def _linked(parts: Column) -> Column:
     One walk in each direction over the sorted parts remembers where the last
     identifier and the last secret ended, so each part sees its nearest ones.
     """
-    far = -(1 << 40)
+    far = F.lit(-(1 << 40)).cast("long")
 
     def walk(spans: Column, near_edge: str, far_edge: str, sign: int) -> Column:
-        def step(so_far: Column, span: Column) -> Column:
+        def step(last: Column, span: Column) -> tuple[Column, Column]:
             near, edge = span[near_edge] * sign, span[far_edge] * sign
-            close = F.struct(
-                (near - so_far["name"] <= SCOPE).alias("name"), (near - so_far["secret"] <= SCOPE).alias("secret")
-            )
+            close = F.struct((near - last["name"] <= SCOPE).alias("name"), (near - last["secret"] <= SCOPE).alias("secret"))
             return F.struct(
-                F.when(span["rank"].isin(1, 3), F.greatest(so_far["name"], edge)).otherwise(so_far["name"]).alias("name"),
-                F.when(span["rank"].isin(0, 2, 4), F.greatest(so_far["secret"], edge)).otherwise(so_far["secret"]).alias("secret"),
-                F.concat(so_far["close"], F.array(close.cast("struct<name: boolean, secret: boolean>"))).alias("close"),
-            )
-
-        start = F.struct(
-            F.lit(far).cast("long").alias("name"), F.lit(far).cast("long").alias("secret"),
-            F.array().cast("array<struct<name: boolean, secret: boolean>>").alias("close"),
-        )
-        return F.aggregate(spans, start, step, lambda last: last["close"])
+                F.when(span["rank"].isin(1, 3), F.greatest(last["name"], edge)).otherwise(last["name"]).alias("name"),
+                F.when(span["rank"].isin(0, 2, 4), F.greatest(last["secret"], edge)).otherwise(last["secret"]).alias("secret"),
+            ), close
+
+        return _running(spans, F.struct(far.alias("name"), far.alias("secret")), step, "struct<name: boolean, secret: boolean>")
 
     ahead = walk(parts, "start", "end", 1)
     behind = F.reverse(walk(F.reverse(parts), "end", "start", -1))

@@ -26,11 +26,18 @@ NULL_KEY = np.iinfo(np.int64).min
 READ_IDS = 2_000_000
 
 
+def arrow_uri(folder: str) -> str:
+    """The folder under the scheme that Arrow knows for the store; Spark names some stores after their connector."""
+    schemes = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+    scheme, colon, rest = folder.partition("://")
+    return f"{schemes.get(scheme.lower(), scheme)}{colon}{rest}"
+
+
 def _storage(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder that all machines share, and the path in it."""
     if re.match(r"(file:)?/", folder):
         return fs.LocalFileSystem(use_mmap=True), re.sub(r"^file:/*", "/", folder)
-    return fs.FileSystem.from_uri(folder)
+    return fs.FileSystem.from_uri(arrow_uri(folder))
 
 
 def write_token_files(

@@ -14,7 +14,7 @@ from starforge.llm import queries
 from starforge.llm.byte_bpe import SPLIT_PATTERN, MergeReplay, bpe_decode, bpe_encode, load_ranks
 from starforge.llm.chunks import library_encoder, text_slices
 from starforge.llm.packing import binary_pieces, pack_documents
-from starforge.llm.token_files import read_token_files, write_token_files
+from starforge.llm.token_files import arrow_uri, read_token_files, write_token_files
 from starforge.llm.token_spans import count_section_tokens
 from tests.llm.rows import TEXTS, by_key, documents
 
@@ -178,3 +178,13 @@ def test_chunks_of_large_strings_and_a_full_memory():
             ids, at = encoder(column.slice(a, b - a))
             first = len(texts) - len(column)
             assert [ids[x:y].tolist() for x, y in zip(at[:-1], at[1:])] == want[first + a : first + b]
+
+
+def test_tokens_cross_the_sections_of_a_corpus(spark, sf001):
+    assert queries.section_tokens(spark, sf001).where("n_crossing > 0").count() > 100
+
+
+def test_stores_go_by_the_names_that_arrow_knows():
+    assert arrow_uri("s3a://bucket/a://b") == "s3://bucket/a://b"
+    assert arrow_uri("wasbs://c@a.blob.core.windows.net/x") == "abfss://c@a.blob.core.windows.net/x"
+    assert arrow_uri("hdfs://host/x") == "hdfs://host/x"
