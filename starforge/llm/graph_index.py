@@ -201,7 +201,8 @@ def build_index(vectors: DataFrame, copies: int, key: str = "vec_id", vector: st
     largest = F.array_max(F.transform("v", F.abs))
     points = points.withColumn("width", F.size("v")).withColumn("size", F.floor(F.log2(largest)).cast("int"))
     parts = points.groupBy("width", "size").agg(F.ceil(F.count("*") / SHARD_ROWS).cast("int").alias("parts"))
-    placed = points.join(parts, ["width", "size"]).withColumn("part", F.pmod(F.xxhash64("v"), F.col("parts")).cast("int"))
+    # One row per length of vector and power of two of its size.
+    placed = points.join(F.broadcast(parts), ["width", "size"]).withColumn("part", F.pmod(F.xxhash64("v"), F.col("parts")).cast("int"))
 
     def build(shard: pa.Table) -> pa.Table:
         width = shard["width"][0].as_py()
@@ -218,7 +219,10 @@ def build_index(vectors: DataFrame, copies: int, key: str = "vec_id", vector: st
         })
 
     schema = "width int, size int, part int, ids array<array<long>>, points array<double>, layers array<array<int>>"
-    shards = placed.select("width", "size", "part", "ids", "v").groupBy("width", "size", "part").applyInArrow(build, schema)
+    # Shards are small but take long to build; with a number given, adaptive execution doesn't put them into one task.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = placed.select("width", "size", "part", "ids", "v").repartition(tasks, "width", "size", "part")
+    shards = placed.groupBy("width", "size", "part").applyInArrow(build, schema)
     return work.save("shards", shards)
 
 
