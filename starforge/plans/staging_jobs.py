@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.expressions import truncate_strings, ts_ntz
+from starforge.operators.profile import profile_columns
 from starforge.plans.common import WINDOW_END, WINDOW_START
 from starforge.session import Workspace, shared_dir
 from starforge.sources.ranges import in_range, range_rows, range_survivors
-from starforge.sources.staging import STAGING_TABLES, Tables, staging_frames
+from starforge.sources.staging import STAGING_SCHEMAS, STAGING_TABLES, Tables, staging_frames
 from starforge.store import LoadedTables
 
 
@@ -115,3 +116,30 @@ def staging_string_truncate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 STAGING_STRING_TRUNCATE_SQL = "SELECT raw_id, employee_id, substr(photo_path, 1, 200) AS photo_path FROM stg_employees"
+
+
+def staging_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile every column of the ten staging tables."""
+    profiles = [profile_columns(rows).select(F.lit(name).alias("table_name"), "*")
+                for name, rows in staging_frames(Tables(spark, base_dir)).items()]
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def _column_profile_sql(table: str, column: str, kind: str) -> str:
+    length = {"string": f"max(length({column}))", "binary": f"max(octet_length({column}))"}.get(kind, "NULL")
+    blank = f"count(*) FILTER (WHERE trim({column}) = '')" if kind == "string" else "0"
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count, "
+            f"count(*) - count({column}) AS null_count, {blank} AS blank_count, count(DISTINCT {column}) AS distinct_count, "
+            f"coalesce((SELECT max(n) FROM (SELECT count({column}) AS n FROM {table} GROUP BY {column})), 0) AS top_count, "
+            f"{length} AS max_length FROM {table}")
+
+
+def _staged_columns(table: str) -> dict[str, str]:
+    """Business columns and those that staging adds, with their types."""
+    business = {f.name: f.dataType.simpleString() for f in STAGING_SCHEMAS[table].fields}
+    loaded = "loaded_at" if table in RANGE_DATE_COLUMNS else "extract_date"
+    return business | {"raw_id": "bigint", "src_file": "string", loaded: "date"}
+
+
+STAGING_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    _column_profile_sql(table, *column) for table in STAGING_TABLES for column in _staged_columns(table).items())

@@ -13,6 +13,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 from xml.etree import ElementTree
 
@@ -77,14 +78,48 @@ def _number_text(text: str) -> str:
     return text
 
 
+def _nodes(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements of this tag in one part of the file, one at a time; each is forgotten once the next is read."""
+    with archive.open(part) as source:
+        parents = []
+        for event, node in ElementTree.iterparse(source, events=("start", "end")):
+            if event == "start":
+                parents.append(node)
+                continue
+            parents.pop()
+            if node.tag == f"{{{_NS['m']}}}{tag}":
+                yield node
+                parents[-1].clear()
+
+
+def _cells(row: ElementTree.Element, shared: list[str]) -> list:
+    values = {}
+    for i, c in enumerate(row.iterfind("m:c", _NS)):
+        idx = _col_index(c.get("r")) if c.get("r") else i
+        kind, v = c.get("t"), c.find("m:v", _NS)
+        if kind == "inlineStr":
+            values[idx] = _text(c)
+        elif v is None or v.text is None:
+            continue
+        elif kind == "s":
+            values[idx] = shared[int(v.text)]
+        elif kind == "b":
+            values[idx] = "true" if v.text.strip() == "1" else "false"
+        elif kind in ("str", "e"):
+            values[idx] = v.text
+        else:
+            values[idx] = _number_text(v.text)
+    return [values.get(i) for i in range(max(values) + 1 if values else 0)]
+
+
 def decode_xlsx(content: bytes) -> Iterator[tuple[str, int, list]]:
     """Yield (sheet, row_number, cells) for every sheet: the header as row 0
-    (empty for an empty sheet), then data rows by their distance from it.  Dates stay serial day numbers."""
+    (empty for an empty sheet), then data rows by their distance from it.  Dates stay serial day numbers.
+
+    Rows are read one by one; only the file and its shared strings are held in memory."""
     z = zipfile.ZipFile(io.BytesIO(content))
     names = set(z.namelist())
-    shared = []
-    if "xl/sharedStrings.xml" in names:
-        shared = [_text(si) for si in ElementTree.fromstring(z.read("xl/sharedStrings.xml")).iterfind("m:si", _NS)]
+    shared = [_text(si) for si in _nodes(z, "xl/sharedStrings.xml", "si")] if "xl/sharedStrings.xml" in names else []
     rels = {}
     if "xl/_rels/workbook.xml.rels" in names:
         for rel in ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels")):
@@ -92,41 +127,30 @@ def decode_xlsx(content: bytes) -> Iterator[tuple[str, int, list]]:
             rels[rel.get("Id")] = target if target.startswith("xl/") else f"xl/{target}"
     book = ElementTree.fromstring(z.read("xl/workbook.xml"))
     for sheet in book.iterfind("m:sheets/m:sheet", _NS):
-        rows = []
-        for row in ElementTree.fromstring(z.read(rels[sheet.get(_REL)])).iterfind("m:sheetData/m:row", _NS):
-            values = {}
-            for i, c in enumerate(row.iterfind("m:c", _NS)):
-                idx = _col_index(c.get("r")) if c.get("r") else i
-                kind, v = c.get("t"), c.find("m:v", _NS)
-                if kind == "inlineStr":
-                    values[idx] = _text(c)
-                elif v is None or v.text is None:
-                    continue
-                elif kind == "s":
-                    values[idx] = shared[int(v.text)]
-                elif kind == "b":
-                    values[idx] = "true" if v.text.strip() == "1" else "false"
-                elif kind in ("str", "e"):
-                    values[idx] = v.text
-                else:
-                    values[idx] = _number_text(v.text)
-            width = max(values) + 1 if values else 0
-            position = int(row.get("r") or (rows[-1][0] + 1 if rows else 1))
-            rows.append((position, [values.get(i) for i in range(width)]))
-        yield sheet.get("name"), 0, rows[0][1] if rows else []
-        for position, cells in rows[1:]:
-            yield sheet.get("name"), position - rows[0][0], cells
+        header = position = None
+        for row in _nodes(z, rels[sheet.get(_REL)], "row"):
+            position = int(row.get("r") or (1 if position is None else position + 1))
+            header = position if header is None else header
+            yield sheet.get("name"), position - header, _cells(row, shared)
+        if header is None:
+            yield sheet.get("name"), 0, []
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    frame = lambda rows: pd.DataFrame(rows, columns=["file", "sheet", "row_number", "cells"])
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
+            content = bytes(content or b"")
             try:
-                rows = [(path, *row) for row in decode_xlsx(bytes(content or b""))]
+                # A damaged file must not leave half its rows, so it is read to the end before any row goes out.
+                for _ in decode_xlsx(content):
+                    pass
             except _UNREADABLE:
-                rows = [(path, None, 0, None)]
-            for start in range(0, len(rows), ROWS_PER_BATCH):
-                yield pd.DataFrame(rows[start:start + ROWS_PER_BATCH], columns=["file", "sheet", "row_number", "cells"])
+                yield frame([(path, None, 0, None)])
+                continue
+            rows = decode_xlsx(content)
+            while some := [(path, *row) for row in islice(rows, ROWS_PER_BATCH)]:
+                yield frame(some)
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:

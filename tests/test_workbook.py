@@ -2,6 +2,7 @@ import datetime as dt
 import decimal
 import os
 import tempfile
+import tracemalloc
 
 import pytest
 from pyspark.sql import types as T
@@ -106,3 +107,15 @@ def test_workbooks_of_the_branches(request, spark, tables):
     report = {(r.table_name, r.status): r.row_count for r in J.workbook_staging_load(spark, folder).collect()}
     for table in ("stg_orders", "stg_order_details", "stg_customers"):
         assert report[table, "loaded"] == sum(r.data_rows for r in sheets if r.staging_table == table and not r.reason)
+
+
+def test_memory_stays_flat_on_a_long_sheet():
+    def peak(rows: int) -> int:
+        content = workbook_bytes({"Orders": [["OrderID", "ShipName"], *([n, f"ship {n}"] for n in range(rows))]})
+        tracemalloc.start()
+        assert sum(1 for _ in W.decode_xlsx(content)) == rows + 1
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(40_000) < 2 * peak(4_000)
