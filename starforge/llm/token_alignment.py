@@ -22,9 +22,9 @@ from starforge.llm.chunks import ChunkEncoder, library_encoder, text_bytes, text
 from starforge.session import Workspace
 
 # Bytes of text aligned at once; each has a few dozen bytes of tables.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 # Chunks that each of the two encoders remembers.
-CHUNKS = 400_000
+CHUNKS = 200_000
 
 
 def _at_spaces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
