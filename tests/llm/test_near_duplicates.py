@@ -12,6 +12,7 @@ from starforge.llm.components import connected_components
 from starforge.llm.shingle_join import near_duplicates
 from starforge.llm.vector_join import near_duplicate_vectors
 from starforge.session import Workspace
+from tests.oracle import data_dir
 from tests.llm.rows import TEXTS, by_key, documents
 
 
@@ -109,7 +110,8 @@ VECTORS = [None, [], [0.0] * 20, [float("nan")] * 20, [None] * 20, [float("inf")
 
 @pytest.mark.parametrize("meeting", [2_000, 15])
 def test_vectors_against_all_pairs(spark, monkeypatch, meeting):
-    monkeypatch.setattr(vector_join, "MEETING", meeting)
+    for name in ("MEETING", "NARROW_MEETING", "LEAF"):
+        monkeypatch.setattr(vector_join, name, meeting)
     random_ = np.random.default_rng(5)
     centres = random_.normal(size=(5, 20))
     near = [centres[i % 5] + random_.normal(size=20) * random_.choice([0, 0.1, 0.15, 0.3]) for i in range(150)]
@@ -130,6 +132,25 @@ def test_vectors_against_all_pairs(spark, monkeypatch, meeting):
     assert near_duplicate_vectors(frame.limit(0)).count() == 0
 
 
+def test_few_vectors_are_compared_whole(spark):
+    vectors = spark.read.parquet(f"{data_dir('sf0.1')}/embeddings.parquet").where("label is not null")
+    nodes = vectors.select("label", F.col("embedding").cast("array<double>").alias("v"), F.col("vec_id").alias("node"), F.lit(0).cast("long").alias("mark"))
+    pairs = lambda frame, *group: frame.groupBy(*group).count().agg(F.sum(F.expr("count * (count - 1) / 2"))).first()[0]
+    near = vector_join.range_candidates(nodes, 0.98).join(nodes, "node")
+    assert 0 < pairs(near, "block", "cell") < 0.1 * pairs(nodes, "label")
+
+
+def test_points_within_the_radius_share_a_leaf():
+    points = np.random.default_rng(6).normal(size=(3_000, 4))
+    together = np.zeros((3_000, 3_000), bool)
+    compared = 0
+    for some in vector_join._leaves(points, 0.3):
+        together[np.ix_(some, some)] = True
+        compared += len(some) ** 2
+    assert together[((points[:, None] - points) ** 2).sum(axis=2) <= 0.09].all()
+    assert compared < together.size / 2
+
+
 def test_one_row_of_each_group_is_kept_whatever_its_id(spark):
     a, b, c = "a b c d e f", "g h i j k l", "m n o p q r"
     keep = lambda rows: sorted(
