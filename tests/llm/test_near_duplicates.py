@@ -98,6 +98,16 @@ def test_documents_with_null_and_repeated_keys(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_list_of_frequent_tokens_is_bounded(spark, monkeypatch):
+    for name, value in {"SAMPLED": 1, "FREQUENT": 2, "LISTED": 5}.items():
+        monkeypatch.setattr(shingle_join, name, value)
+    # 30 nodes; the tokens 0 to 9 are in three of them each, 10 in all.
+    rows = [(i, i, [i % 10, 10]) for i in range(30)]
+    profile = spark.createDataFrame(rows, "id long, node long, sample array<long>")
+    assert shingle_join.frequent_tokens(profile, 10)[0].tolist() == list(range(11))
+    assert shingle_join.frequent_tokens(profile, 60)[0].tolist() == [10]
+
+
 def test_components_of_long_chains(spark):
     edges = [(i, i + 1) for i in range(0, 60)] + [(200, 100), (100, 200), (300, 300), (150, 100)]
     work = Workspace(spark, label="test")
