@@ -7,7 +7,9 @@ rejects a URL, soft terms only when several different ones occur.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
+from importlib import resources
 
 import ahocorasick
 import pyarrow as pa
@@ -19,16 +21,26 @@ from pyspark.sql import functions as F
 class Vocabulary:
     """Terms in lower case; ``enough`` different soft terms reject a URL."""
 
-    strict: tuple[str, ...] = (
-        "porn", "porno", "xxx", "hentai", "escort", "escorts", "camgirls", "casino", "warez", "keygen", "phishing", "malware",
-    )
-    soft: tuple[str, ...] = (
-        "adult", "sex", "nude", "dating", "bet", "betting", "poker", "slots", "loan", "loans", "pills", "crack",
-        "torrent", "free", "cheap", "click", "ads", "track", "tracker", "promo", "popup",
-    )
+    strict: tuple[str, ...]
+    soft: tuple[str, ...]
     enough: int = 2
 
 
+def parse_vocabulary(lines: str, enough: int = 2) -> Vocabulary:
+    """A vocabulary from lines of a weight (``strict`` or ``soft``) and a term; ``#`` begins a comment."""
+    terms = {"strict": [], "soft": []}
+    for line in lines.splitlines():
+        if words := line.partition("#")[0].split():
+            weight, term = words
+            terms[weight].append(term.lower())
+    return Vocabulary(tuple(terms["strict"]), tuple(terms["soft"]), enough)
+
+
+def default_vocabulary() -> Vocabulary:
+    """The terms in ``url_terms.txt`` beside this module."""
+    return parse_vocabulary(resources.files(__package__).joinpath("url_terms.txt").read_text("utf-8"))
+
+
 # Host and path prefix with their verdict; the longest fitting rule wins.
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -57,7 +69,9 @@ def site_rule(host: str, path: str, rules: dict[str, list[str]]) -> str | None:
     return best
 
 
+@functools.cache
 def _automaton(vocabulary: Vocabulary) -> ahocorasick.Automaton:
+    """A worker builds it once."""
     found = ahocorasick.Automaton()
     for term in vocabulary.soft:
         found.add_word(term, (term, False))
@@ -77,14 +91,15 @@ def _terms(url: str, automaton: ahocorasick.Automaton) -> tuple[list[str], list[
     return sorted(hits[0]), sorted(hits[1])
 
 
-def judge_url(url: Column, rules: dict[str, str] = SITE_RULES, vocabulary: Vocabulary = Vocabulary()) -> Column:
+def judge_url(url: Column, rules: dict[str, str] = SITE_RULES, vocabulary: Vocabulary | None = None) -> Column:
     """A struct: ``host``, ``path``, ``rule``, ``verdict`` (allow or block), ``strict`` and ``soft`` terms found.
 
     A rule such as ``example.net/en/`` fits the host and its subdomains where the
     path begins with ``/en/``.  Where no rule fits, the vocabulary decides.  Null,
     empty and malformed URLs have an empty host and path and are judged by their
-    terms alone.
+    terms alone.  Without a vocabulary of your own, the default one is read.
     """
+    vocabulary = vocabulary or default_vocabulary()
     by_host: dict[str, list[str]] = {}
     for rule in rules:
         host, slash, path = rule.partition("/")
