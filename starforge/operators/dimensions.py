@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.images import first_by_key
 from starforge.operators.keys import high_water_mark, number_rows
-from starforge.operators.lookup import lineage_gate, new_keys
+from starforge.operators.lookup import lineage_gate, new_keys, parent_lookup
 
 
 @dataclass(frozen=True)
@@ -115,8 +115,7 @@ def load_dimension(
 def territory_members(staging: DataFrame, regions: DataFrame, registry: DataFrame | None = None) -> DataFrame:
     """Territory members whose region is in the region dimension; others are dropped."""
     cand = candidate_members(TERRITORIES, staging, registry)
-    return cand.join(regions.select(F.col("region_id").alias("_r")), F.col("region_id") == F.col("_r"),
-                     "left_semi")
+    return parent_lookup(cand, regions, "region_id", "region_id")
 
 
 def load_territories(

@@ -78,15 +78,6 @@ def resolve_order_keys(orders: DataFrame, dims: OrderDimensions) -> DataFrame:
     return key_lookup(orders, dims.lookups(), spread_by="raw_id" if "raw_id" in orders.columns else None)
 
 
-def unresolved_filter(df: DataFrame, key_cols=KEY_COLUMNS) -> DataFrame:
-    """Rows where any looked-up key is NULL."""
-    cond = None
-    for c in key_cols:
-        term = F.col(c).isNull()
-        cond = term if cond is None else cond | term
-    return df.where(cond)
-
-
 def resolved() -> Column:
     cond = None
     for c in KEY_COLUMNS:

@@ -68,12 +68,6 @@ def extract_image(staging: DataFrame, key: str, extract_date, date_col: str = "e
     return latest_by_key(rows, key)
 
 
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Dedup on all projected columns (not on a key): rows that share a key
-    but differ elsewhere both survive."""
-    return (df.select(*cols) if cols else df).distinct()
-
-
 def extract_dates(staging: DataFrame, date_col: str = "extract_date") -> list:
     """Distinct extract dates in ascending order.
 

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.expressions import ts_ntz
 from starforge.operators.lookup import new_pairs
 
 REGISTRY_COLUMNS = ("staging_table_name", "staging_raw_id", "load_date_time")
+# Ids that one of Spark's bitmaps covers.
+RANGE_IDS = 32_768
 
 
 def registry_rows(stagings: Mapping[str, DataFrame], as_of: str) -> DataFrame:
@@ -39,11 +41,38 @@ def lineage_register(stagings: Mapping[str, DataFrame], as_of: str) -> DataFrame
     return registry_rows(stagings, as_of)
 
 
+def full_ranges(registry: DataFrame) -> DataFrame:
+    """Ranges of raw ids that a staging table has registered without a gap:
+    ``staging_table_name`` and ``id_range``, the number of the range.
+
+    Each range has 32,768 ids, one bit each.  Raw ids are registered in about the
+    order they were staged, so a task meets few ranges and sends one bitmap for each.
+    """
+    ids = F.bitmap_construct_agg(F.bitmap_bit_position("staging_raw_id"))
+    ranges = registry.groupBy("staging_table_name", _range_of("staging_raw_id")).agg(F.bitmap_count(ids).alias("n"))
+    return ranges.where(F.col("n") == RANGE_IDS).drop("n")
+
+
+def _range_of(raw_id: str) -> Column:
+    return F.bitmap_bucket_number(raw_id).alias("id_range")
+
+
 def lineage_register_new(registry: DataFrame, stagings: Mapping[str, DataFrame], as_of: str) -> DataFrame:
     """Rows to append: staged pairs not yet registered, so reruns keep the
-    first load time.  The anti join runs on the (table, raw id) pair."""
-    candidates = registry_rows(stagings, as_of)
-    return new_pairs(candidates, registry, ["staging_table_name", "staging_raw_id"])
+    first load time.
+
+    Rows in a fully registered range are known without a look at the registry's
+    rows.  Only what lies in other ranges, on both sides, is joined on the
+    (table, raw id) pair, so the join grows with the gaps and not with the registry.
+    """
+    pair = ["staging_table_name", "staging_raw_id"]
+    full = full_ranges(registry)
+
+    def beyond(rows: DataFrame) -> DataFrame:
+        placed = rows.select("*", _range_of("staging_raw_id"))
+        return placed.join(full, ["staging_table_name", "id_range"], "left_anti").drop("id_range")
+
+    return new_pairs(beyond(registry_rows(stagings, as_of)), beyond(registry.select(*pair)), pair)
 
 
 def lineage_link(dim: DataFrame, staging: DataFrame, business_cols: list[str], out: str = "staging_raw_id") -> DataFrame:

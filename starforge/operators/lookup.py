@@ -70,7 +70,7 @@ def key_lookup(rows: DataFrame, lookups: Sequence[KeyLookup], spread_by: str | N
 
 def parent_lookup(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str) -> DataFrame:
     """Keep children whose reference has a parent (inner semantics, no fan-out)."""
-    keys = parent.select(F.col(parent_col).alias("_pk")).distinct()
+    keys = parent.select(F.col(parent_col).alias("_pk"))
     return child.join(keys, F.col(child_col) == F.col("_pk"), "left_semi")
 
 
@@ -91,9 +91,3 @@ def new_keys(source: DataFrame, target: DataFrame, key: str | Sequence[str]) ->
 def new_pairs(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Composite-key NOT EXISTS."""
     return new_keys(source, target, list(keys))
-
-
-def changed_members(dim: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Dimension rows that a merge updated (EXISTS on the update feed)."""
-    updates = changes.where(F.col("action") == "UPDATE").select(key)
-    return dim.join(updates, key, "left_semi")

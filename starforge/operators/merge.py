@@ -23,23 +23,6 @@ def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def check_unique_source(source: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Rows of ``source`` that would make a merge ambiguous: NULL keys, and
-    keys carried by more than one distinct row.  Exact duplicates are not
-    reported; collapse them with ``distinct()``."""
-    keys = _keys(key)
-    null_key = None
-    for k in keys:
-        cond = F.col(k).isNull()
-        null_key = cond if null_key is None else null_key | cond
-    nulls = source.where(null_key).select(*keys, F.lit("null key").alias("problem"))
-    conflicts = (
-        source.where(~null_key).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        .where("_n > 1").select(*keys, F.lit("conflicting rows").alias("problem"))
-    )
-    return nulls.unionByName(conflicts)
-
-
 def merge_classify(
     target: DataFrame,
     source: DataFrame,

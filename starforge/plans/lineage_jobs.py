@@ -9,7 +9,7 @@ from starforge.operators import dimensions as D
 from starforge.operators import scd
 from starforge.operators.facts import date_window, fact_errors, resolve_order_keys
 from starforge.operators.images import extract_image
-from starforge.operators.lineage import lineage_link, lineage_register, lineage_register_new
+from starforge.operators.lineage import lineage_link, lineage_register, lineage_register_new, load_audit
 from starforge.operators.merge import DELETE, INSERT, UPDATE
 from starforge.plans.common import LOAD_AS_OF, WINDOW_END, WINDOW_START, open_warehouse
 from starforge.session import Workspace
@@ -93,7 +93,6 @@ def staging_load_audit(spark: SparkSession, base_dir: str, run_id: str = "run-20
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    audit = out.select(F.lit(run_id).alias("run_id"), "table_name", "action", "row_count")
-    return wh.ws.append("load_audit", audit)
+    return wh.ws.append("load_audit", load_audit(run_id, out))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 
@@ -37,7 +37,3 @@ def table_add_column(spark: SparkSession, name: str, field: T.StructField) -> No
     if field.name in spark.table(name).columns:
         return
     spark.sql(f"ALTER TABLE {name} ADD COLUMNS (`{field.name}` {field.dataType.simpleString()})")
-
-
-def table_scan(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)

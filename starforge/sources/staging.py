@@ -8,7 +8,6 @@ identity in load order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STAGING_TABLES = (
@@ -99,21 +98,3 @@ STAGING_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("territory_id", T.IntegerType()), _s("territory_description"), _s("territory_code"),
         T.StructField("region_id", T.IntegerType())]),
 }
-
-
-def conform_columns(df: DataFrame, schema: T.StructType, renames: dict[str, str] | None = None) -> DataFrame:
-    """Select, rename and convert source columns to a target schema.
-
-    Columns missing from the source become NULL; values that do not convert
-    become NULL too (``try_cast``) and are reported by the domain check.
-    """
-    renames = renames or {}
-    available = {renames.get(c, c): c for c in df.columns}
-    cols = []
-    for field in schema.fields:
-        src = available.get(field.name)
-        if src is None:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.col(src).try_cast(field.dataType).alias(field.name))
-    return df.select(*cols)

@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from starforge.operators import dimensions as D
+from starforge.operators.lineage import full_ranges, lineage_register_new
 from starforge.plans import lineage_jobs as L
 from starforge.plans import staging_jobs as S
 from starforge.session import Workspace
@@ -31,6 +32,19 @@ def test_register_new_keeps_first_load_time(spark, sf001):
     assert [r[0] for r in old] == [dt.datetime(2020, 1, 1)]
 
 
+def test_ids_in_full_ranges_are_known_without_their_rows(spark):
+    # made up for the test: ids 1 to 100,000 but two of the third range, some twice, and a table with the same ids
+    ids = spark.range(1, 100_001).where("id not in (70000, 70001)")
+    registry = ids.union(ids.where("id < 50")).select(
+        F.lit("a").alias("staging_table_name"), F.col("id").alias("staging_raw_id"), F.lit(None).alias("load_date_time"))
+    assert sorted(full_ranges(registry).collect()) == [("a", 1), ("a", 2)]
+    staged = spark.range(-3, 100_004).withColumnRenamed("id", "raw_id")
+    new = lineage_register_new(registry, {"A": staged, "b": staged.where("raw_id in (1, 2)")}, "2025-01-15 00:00:00")
+    assert sorted((r[0], r[1]) for r in new.collect()) == [
+        *(("a", i) for i in (-3, -2, -1, 0, 70000, 70001, 100001, 100002, 100003)), ("b", 1), ("b", 2)]
+    assert lineage_register_new(registry.limit(0), {"b": staged.limit(3)}, "2025-01-15 00:00:00").count() == 3
+
+
 def test_gate_admits_registered_rows_only(spark, sf001):
     tables = Tables(spark, sf001)
     stg = tables.stg_customers
