@@ -6,6 +6,7 @@ import pytest
 
 from starforge.operators.facts import order_lines_to_load
 from starforge.operators.images import latest_by_key
+from starforge.operators.integrity import check_foreign_keys
 from starforge.plans.common import save_order_lines
 from starforge.session import Workspace
 
@@ -38,3 +39,12 @@ def test_latest_rows(spark, small_tasks):
     latest = latest_by_key(rows, "k", tasks=TASKS)
     assert latest.rdd.getNumPartitions() == TASKS
     assert sorted(r.raw_id for r in latest.collect()) == list(range(ORDERS, 2 * ORDERS))
+
+
+def test_references(spark, small_tasks):
+    parents = spark.range(ORDERS).selectExpr("id AS raw_id", "id AS k")
+    # Very many rows name one key.
+    children = spark.range(3 * ORDERS).selectExpr("id AS raw_id", f"if(id < {2 * ORDERS}, 7, id - {ORDERS}) AS k")
+    missing = check_foreign_keys({"child": children, "parent": parents}, [("child", "k", "parent", "k")])
+    assert missing.rdd.getNumPartitions() == TASKS
+    assert sorted(r.child_raw_id for r in missing.collect()) == list(range(2 * ORDERS, 3 * ORDERS))
