@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starforge.llm import queries
-from starforge.llm.byte_bpe import SPLIT_PATTERN, MergeReplay, bpe_decode, bpe_encode, load_ranks
+from starforge.llm.byte_bpe import ROW_BYTES, SPLIT_PATTERN, MergeReplay, bpe_decode, bpe_encode, load_ranks
 from starforge.llm.chunks import library_encoder, text_slices
 from starforge.llm.packing import binary_pieces, pack_documents
 from starforge.llm.token_files import arrow_uri, read_token_files, write_token_files
@@ -55,6 +55,21 @@ def test_merge_replay_when_a_merge_makes_an_earlier_pair():
         assert unpack(ids) == plain.encode_ordinary(word.decode())
 
 
+def test_short_words_merge_as_rows_and_long_ones_in_line():
+    ranks = {bytes([b]): b for b in range(256)} | {b"abab": 256, b"aba": 257, b"ab": 258, b"ba": 259, b"cc": 260}
+    plain = tiktoken.Encoding("tiny", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
+    words = [b"", *(b"cab" * (n // 9) + b"ab" * (n // 3) + b"c" * (n % 5) for n in range(3, 4 * ROW_BYTES))]
+    replay = MergeReplay(ranks)
+    expected = [plain.encode_ordinary(word.decode()) for word in words]
+    assert [unpack(ids) for ids in replay(words)] == expected
+    assert {len(word) > ROW_BYTES for word in words} == {False, True}
+    assert replay([]) == []
+    # All short words are merged without the slower way, which visits one symbol at a time.
+    replay._merge_long = None
+    short = [i for i, word in enumerate(words) if len(word) <= ROW_BYTES]
+    assert [unpack(ids) for ids in replay([words[i] for i in short])] == [expected[i] for i in short]
+
+
 def test_byte_bpe_on_a_corpus(spark, sf001, reference_bpe):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()}
     rows = by_key(bpe_encode(spark.read.parquet(f"{sf001}/documents.parquet"), RANKS))
