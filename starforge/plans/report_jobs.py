@@ -27,6 +27,7 @@ from starforge.plans.common import (
     order_lines_fact,
     resolved_image,
     save_fact,
+    save_report,
 )
 from starforge.plans.dimension_sql import ORDER_DIMENSIONS_CTE, ORDER_LINES_CTE, RESOLVED_ORDER_IMAGE_CTE
 from starforge.plans.scd_jobs import CUSTOMER_ATTRIBUTES, CUSTOMERS_SCD2_HISTORY_SQL, _images, apply_scd2_extracts
@@ -146,11 +147,11 @@ def customer_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     customers = wh.dim("dim_customers").select("customer_id", normalize_key("customer_id").alias("_k"))
     joined = customers.join(per_customer, F.col("_k") == F.col("_ck"), "left")
-    return joined.select(
+    return save_report(wh, joined.select(
         "customer_id", F.coalesce("order_count", F.lit(0)).cast("long").alias("order_count"),
         "first_order_date", "last_order_date",
         F.coalesce("total_freight", F.lit(0)).cast("decimal(38,2)").alias("total_freight"),
-        F.coalesce("revenue", F.lit(0)).cast("decimal(38,4)").alias("revenue"))
+        F.coalesce("revenue", F.lit(0)).cast("decimal(38,4)").alias("revenue")))
 
 
 CUSTOMER_ORDER_SUMMARY_SQL = ORDER_LINES_CTE + """,

@@ -7,8 +7,8 @@ import pytest
 from starforge.operators.facts import order_lines_to_load
 from starforge.operators.images import latest_by_key
 from starforge.operators.integrity import check_foreign_keys
-from starforge.plans.common import save_order_lines
-from starforge.session import Workspace
+from starforge.plans.common import open_warehouse, resolved_image, save_order_lines, save_report
+from starforge.session import Workspace, partitions_for
 
 ORDERS, TASKS = 200, 20
 
@@ -48,3 +48,28 @@ def test_references(spark, small_tasks):
     missing = check_foreign_keys({"child": children, "parent": parents}, [("child", "k", "parent", "k")])
     assert missing.rdd.getNumPartitions() == TASKS
     assert sorted(r.child_raw_id for r in missing.collect()) == list(range(2 * ORDERS, 3 * ORDERS))
+
+
+def test_shuffles_of_a_build(spark, small_tasks):
+    staged = spark.range(ORDERS).selectExpr("id AS order_id", "1 AS quantity")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    with partitions_for(staged):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(TASKS)
+    with pytest.raises(ValueError), partitions_for(staged):
+        raise ValueError
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
+def test_order_keys_of_a_large_table(spark, small_tasks, monkeypatch, sf001):
+    saved = {}
+
+    def save(self, name, df, partition_by=None):
+        saved[name] = spark.conf.get("spark.sql.shuffle.partitions")
+        return df
+
+    monkeypatch.setattr(Workspace, "save", save)
+    wh = open_warehouse(spark, sf001, "task_size")
+    resolved_image(wh)
+    save_report(wh, wh.tables.stg_order_details)
+    rows = {"order_image": wh.tables.stg_orders.count(), "report": wh.tables.stg_order_details.count()}
+    assert saved == {name: str(-(-n // (ORDERS // TASKS))) for name, n in rows.items()}
