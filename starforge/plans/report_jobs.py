@@ -116,8 +116,8 @@ def employee_sales_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("order_count"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,4)").alias("revenue"))
     names = wh.dim("dim_employees").select("employee_id", "last_name")
-    return rep.join(names, "employee_id", "left").select("region_id", "employee_id", "last_name", "order_count",
-                                                         "revenue")
+    return save_report(wh, rep.join(names, "employee_id", "left").select(
+        "region_id", "employee_id", "last_name", "order_count", "revenue"))
 
 
 EMPLOYEE_SALES_BY_REGION_SQL = ORDER_LINES_CTE + """,
