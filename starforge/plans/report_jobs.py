@@ -63,8 +63,8 @@ def order_sales_by_category_month(spark: SparkSession, base_dir: str) -> DataFra
         F.sum("revenue").cast("decimal(38,4)").alias("revenue"), F.sum("line_count").alias("line_count"),
         F.count(F.lit(1)).alias("order_count"))
     cats = wh.dim("dim_categories").select("category_id", "category_name")
-    return rep.join(cats, "category_id", "left").select(
-        "order_month", "category_id", "category_name", "revenue", "line_count", "order_count")
+    return save_report(wh, rep.join(cats, "category_id", "left").select(
+        "order_month", "category_id", "category_name", "revenue", "line_count", "order_count"))
 
 
 ORDER_SALES_BY_CATEGORY_MONTH_SQL = ORDER_LINES_CTE + """
