@@ -24,7 +24,7 @@ from starforge.operators.facts import (
 from starforge.operators.lineage import lineage_register, lineage_register_new
 from starforge.operators.merge import DELETE, INSERT, UPDATE
 from starforge.plans.common import BASE_SPECS, LOAD_AS_OF, PRIOR_LOAD_CUTOFF
-from starforge.session import Workspace, shared_dir, tasks_for
+from starforge.session import Workspace, partitions_for, shared_dir, tasks_for
 from starforge.sources.staging import Tables, staging_frames
 from starforge.store import LoadedTables
 
@@ -153,8 +153,9 @@ def load_warehouse(spark: SparkSession, base_dir: str, root: str, cutoff: str |
                 lineage_register(staged, as_of) if registry is None else lineage_register_new(registry, staged, as_of))
     add_members(store, staged)
     dimensions = OrderDimensions(*[store.read(f"dim_{d}") for d in ("customers", "employees", "shippers", "territories")])
-    orders = work.save("resolved_orders", resolve_order_keys(staged["stg_orders"], dimensions))
-    merged = merge_orders(store, work, order_image(orders, tasks_for(orders)))
+    with partitions_for(staged["stg_orders"]):
+        orders = work.save("resolved_orders", resolve_order_keys(staged["stg_orders"], dimensions))
+        merged = merge_orders(store, work, order_image(orders, tasks_for(orders)))
     lines = store.read("fact_order_details")
     lines_before = 0 if lines is None else lines.count()
     removed = add_order_lines(store, staged["stg_order_details"], merged.deleted if merged.counts.get(DELETE) else None)
