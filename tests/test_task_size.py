@@ -3,11 +3,13 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from starforge.operators.facts import order_lines_to_load
 from starforge.operators.images import latest_by_key
 from starforge.operators.integrity import check_foreign_keys
 from starforge.plans.common import open_warehouse, resolved_image, save_order_lines, save_report
+from starforge.plans.integrity_jobs import delete_members
 from starforge.session import Workspace, partitions_for
 
 ORDERS, TASKS = 200, 20
@@ -73,3 +75,19 @@ def test_order_keys_of_a_large_table(spark, small_tasks, monkeypatch, sf001):
     save_report(wh, wh.tables.stg_order_details)
     rows = {"order_image": wh.tables.stg_orders.count(), "report": wh.tables.stg_order_details.count()}
     assert saved == {name: str(-(-n // (ORDERS // TASKS))) for name, n in rows.items()}
+
+
+def test_marks_of_a_cascade_in_a_large_warehouse(spark, small_tasks, monkeypatch, sf001):
+    saved = {}
+
+    def save(self, name, df, *layout, **more):
+        saved[name] = spark.conf.get("spark.sql.shuffle.partitions")
+        return df
+
+    monkeypatch.setattr(Workspace, "save", save)
+    monkeypatch.setattr(Workspace, "save_bucketed", save)
+    wh = open_warehouse(spark, sf001, "task_size")
+    delete_members(wh, {"dim_shippers": F.col("shipper_id") == 6})
+    tasks = lambda table: str(max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-table.count() // (ORDERS // TASKS))))
+    assert saved["fact_orders_marked"] == saved["fact_order_details_marked"] == tasks(wh.tables.stg_order_details)
+    assert saved["dim_customers"] == tasks(wh.tables.stg_customers)
